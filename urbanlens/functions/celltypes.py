@@ -45,7 +45,7 @@ def parse_datetime(c: Column | str) -> Column:
     parts = F.split(v, "[^0-9A-Za-z]+")
 
     def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     month, day, year, hour, minute, second = (part(i) for i in range(1, 7))
     is_pm = F.upper(F.substring(F.try_element_at(parts, F.lit(7)), 1, 1)) == "P"

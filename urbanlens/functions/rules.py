@@ -49,23 +49,26 @@ UNKNOWN = ("unknown", "n/a")
 
 @dataclass(frozen=True)
 class Cell:
-    """Column expressions describing one cell, handed to rule predicates."""
+    """Column expressions describing one cell, handed to rule predicates.
+
+    ``int_value``, ``number`` and ``timestamp`` default to expressions over ``value``; a caller that
+    has already computed them as columns passes those, so each is evaluated once per cell.
+    """
 
     value: Column
     base_type: Column
     zip_member: Column = field(default_factory=lambda: F.lit(False))
-
-    @property
-    def int_value(self) -> Column:
-        return ct.int_value(self.value)
-
-    @property
-    def number(self) -> Column:
-        return ct.number_value(self.value)
-
-    @property
-    def timestamp(self) -> Column:
-        return ct.parse_datetime(self.value)
+    int_value: Column | None = None
+    number: Column | None = None
+    timestamp: Column | None = None
+
+    def __post_init__(self):
+        if self.int_value is None:
+            object.__setattr__(self, "int_value", ct.int_value(self.value))
+        if self.number is None:
+            object.__setattr__(self, "number", ct.number_value(self.value))
+        if self.timestamp is None:
+            object.__setattr__(self, "timestamp", ct.parse_datetime(self.value))
 
 
 Predicate = Callable[[Cell], Column]

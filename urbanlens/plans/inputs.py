@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from urbanlens.operators import linkage
+from urbanlens.operators.cells import spread
 from urbanlens.sources import lookups
 from urbanlens.sources.tables import TableLayout, read_extract, read_register, read_table
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
-    return read_extract(spark, TableLayout(root).requests)
+    return spread(read_extract(spark, TableLayout(root).requests))
 
 
 def requests_2009(spark: SparkSession, root: str) -> DataFrame:
-    return read_extract(spark, TableLayout(root).requests_2009)
+    return spread(read_extract(spark, TableLayout(root).requests_2009))
 
 
 def register(spark: SparkSession, root: str) -> DataFrame:
