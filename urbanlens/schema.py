@@ -55,9 +55,19 @@ PROFILE_SCHEMA = StructType([
 BOROUGHS = ["MANHATTAN", "BRONX", "BROOKLYN", "QUEENS", "STATEN ISLAND"]
 
 
+_SIMPLE_TYPES = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(), "double": DoubleType(),
+    "boolean": BooleanType(),
+}
+
+
 def struct_of(spec: str) -> StructType:
-    """Parse a DDL string such as ``'a int, b string'`` into a StructType."""
-    return StructType.fromDDL(spec)
+    """A flat schema from ``'name type, ...'`` with simple types, usable before any session exists."""
+    fields = []
+    for part in spec.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[kind], True))
+    return StructType(fields)
 
 
 __all__ = [
