@@ -11,9 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark reads a quoted empty field as NULL unless it is given another value to stand for it. This
+# control character marks such fields while reading and is turned back into the empty string.
+_EMPTY_MARK = "\u0001"
+
 _READ_OPTIONS = {
+    "emptyValue": _EMPTY_MARK,
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -34,6 +40,15 @@ _WRITE_OPTIONS = {
 }
 
 
+def _restore_empty(df: DataFrame) -> DataFrame:
+    cols = [
+        F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) if t == "string"
+        else F.col(f"`{c}`")
+        for c, t in df.dtypes
+    ]
+    return df.select(*cols)
+
+
 def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """Read headered CSV files as nullable text.
 
@@ -46,7 +61,7 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: Struct
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(paths)
+    return _restore_empty(reader.csv(paths))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
@@ -59,7 +74,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back a folder written by ``write_csv`` with the schema it was written with."""
-    return spark.read.options(**_READ_OPTIONS).schema(schema).csv(path)
+    return _restore_empty(spark.read.options(**_READ_OPTIONS).schema(schema).csv(path))
 
 
 def compact(df: DataFrame, path: str, files: int = 8) -> None:
