@@ -13,7 +13,7 @@ from urbanlens.schema import REDUCED_COLUMNS, REQUEST_SCHEMA
 from urbanlens.session import fresh_path
 from urbanlens.sources import csv as csv_io
 from urbanlens.sources import lookups
-from urbanlens.sources.tables import TableLayout, read_extract, read_table
+from urbanlens.sources.tables import TableLayout, read_extract, read_table, stored_columns
 
 # Number of files the compaction job writes.
 COMPACT_FILES = 8
@@ -51,8 +51,10 @@ def append_job(spark: SparkSession, first_path: str, second_path: str, output_pa
 
     Nothing is written when the lists differ. Every written part file carries the header once.
     """
+    declared = stored_columns(spark, first_path), stored_columns(spark, second_path)
+    if declared[0] != declared[1]:
+        raise ValueError(f"column lists differ: {declared[0]} vs {declared[1]}")
     first, second = read_extract(spark, first_path), read_extract(spark, second_path)
-    V.same_columns(first, second)
     csv_io.write_csv(first.unionByName(second), output_path)
     return csv_io.read_written_csv(spark, output_path, REQUEST_SCHEMA)
 

@@ -65,6 +65,14 @@ def read_extract(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(*paths)
 
 
+def stored_columns(spark: SparkSession, path: str | Sequence[str]) -> list[str]:
+    """The column names as the files themselves declare them (Parquet footer or CSV header)."""
+    paths = [path] if isinstance(path, str) else list(path)
+    if all(_is_csv(p) for p in paths):
+        return spark.read.option("header", "true").option("inferSchema", "false").csv(paths).columns
+    return spark.read.parquet(*paths).columns
+
+
 def read_register(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Stack the register's files (one per borough, or any split) into one lot table.
 
