@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 INT_PATTERN = r"^\s*[+-]?[0-9]+\s*\z"
 FLOAT_PATTERN = r"(?i)^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity|nan)\s*\z"
 DATETIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\s+[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\s+[AaPp][Mm]\z"
+# The same pattern with its six numeric fields captured: month, day, year, hour, minute, second.
+DATETIME_FIELDS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\s+[AaPp][Mm]\z"
 
 # Base types in tie-breaking order: earlier wins when two types hold equally many cells.
 BASE_TYPES = ["int", "float", "datetime", "string"]
@@ -37,27 +39,23 @@ def strip_space(c: Column | str) -> Column:
 def parse_datetime(c: Column | str) -> Column:
     """Parsed local time of a ``datetime`` cell as ``timestamp_ntz``; NULL for any other text.
 
-    The fields are taken apart after the pattern test and rebuilt with ``try_make_timestamp_ntz``,
-    so no session time zone or daylight-saving rule can move the value, and impossible days such
-    as ``02/30/2015`` give NULL. Hours must be 1 to 12 and minutes and seconds 0 to 59; 12 AM is 0.
+    A matching value is rewritten to ``year-month-day hour:minute:second`` text and cast, which
+    rejects impossible days such as ``02/30/2015`` and minutes or seconds above 59 without any
+    time zone or daylight-saving rule. The hour must then be 1 to 12 on the 12-hour clock and the
+    year at least 1; PM adds 12 hours and 12 AM becomes hour 0. The cast value is bound once in a
+    lambda, so the expression stays small wherever it is used.
     """
     v = _col(c)
-    parts = F.split(v, "[^0-9A-Za-z]+")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    month, day, year, hour, minute, second = (part(i) for i in range(1, 7))
-    is_pm = F.upper(F.substring(F.try_element_at(parts, F.lit(7)), 1, 1)) == "P"
-    hour24 = (hour % 12) + F.when(is_pm, 12).otherwise(0)
-    ok = (
-        v.rlike(DATETIME_PATTERN)
-        & hour.between(1, 12)
-        & (minute <= 59)
-        & (second <= 59)
-        & (year >= 1)
-    )
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour24, minute, second))
+    iso = F.regexp_replace(v, DATETIME_FIELDS, "$3-$1-$2 $4:$5:$6")
+    clock12 = F.when(v.rlike(DATETIME_PATTERN), iso).try_cast("timestamp_ntz")
+    pm = F.upper(F.substring(v, -2, 1)) == "P"
+
+    def to_24h(t: Column) -> Column:
+        h = F.hour(t)
+        shift = F.when(pm & (h != 12), 12).when(~pm & (h == 12), -12).otherwise(0)
+        return F.when(h.between(1, 12) & (F.year(t) >= 1), t + F.make_dt_interval(F.lit(0), shift))
+
+    return bind(clock12, to_24h)
 
 
 def base_type(c: Column | str) -> Column:
@@ -83,10 +81,20 @@ def number_value(c: Column | str) -> Column:
     return F.when(v.rlike(INT_PATTERN) | v.rlike(FLOAT_PATTERN), strip_space(v).try_cast("double"))
 
 
+def bind(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` refers to it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def finite_number(c: Column | str) -> Column:
     """Like ``number_value`` but NULL for NaN and the infinities."""
-    x = number_value(c)
-    return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
+    return bind(number_value(c), lambda x: F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x))
+
+
+def float_value(c: Column | str) -> Column:
+    """The double of a ``float`` cell (not an ``int`` one); NULL for any other text."""
+    v = _col(c)
+    return F.when(v.rlike(FLOAT_PATTERN) & ~v.rlike(INT_PATTERN), strip_space(v).try_cast("double"))
 
 
 def type_priority(bt: Column | str) -> Column:

@@ -12,7 +12,7 @@ from urbanlens.functions import rules as R
 
 
 def with_base_type(cells: DataFrame, value_col: str = "value") -> DataFrame:
-    return cells.withColumn("base_type", ct.base_type(value_col))
+    return with_cell_parts(cells, value_col).drop(*HELPERS)
 
 
 # Helper columns computed once per cell for the rules; dropped from every result.
@@ -22,11 +22,13 @@ HELPERS = ["_ts", "_num", "_int"]
 def with_cell_parts(cells: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``base_type`` and the parsed time, number and integer of each cell in one projection."""
     v = F.col(value_col)
-    ts = ct.parse_datetime(v)
+    # The parsed time is its own projection, so the base type below reads it instead of parsing again.
+    with_ts = cells.select("*", ct.parse_datetime(v).alias("_ts"))
+    ts = F.col("_ts")
     bt = (F.when(v.rlike(ct.INT_PATTERN), F.lit("int")).when(v.rlike(ct.FLOAT_PATTERN), F.lit("float"))
           .when(ts.isNotNull(), F.lit("datetime")).otherwise(F.lit("string")))
-    return cells.select(
-        "*", bt.alias("base_type"), ts.alias("_ts"),
+    return with_ts.select(
+        *[F.col(f"`{c}`") for c in cells.columns], bt.alias("base_type"), ts,
         F.when(bt.isin("int", "float"), ct.strip_space(v).try_cast("double")).alias("_num"),
         F.when(bt == "int", ct.strip_space(v).try_cast("bigint")).alias("_int"),
     )

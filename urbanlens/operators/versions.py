@@ -59,8 +59,8 @@ def with_reasons(requests: DataFrame, zip_set: DataFrame) -> DataFrame:
     lo, hi = (F.lit(v).cast("timestamp_ntz") for v in R.DATE_WINDOW)
 
     def coordinate_ok(c: str) -> F.Column:
-        x = F.when(F.col(c).rlike(ct.FLOAT_PATTERN) & ~F.col(c).rlike(ct.INT_PATTERN), ct.number_value(c))
-        return F.coalesce(x.between(*R.LATITUDE_RANGE) | x.between(*R.LONGITUDE_RANGE), F.lit(False))
+        return F.coalesce(ct.bind(ct.float_value(c), lambda x: x.between(*R.LATITUDE_RANGE)
+                                  | x.between(*R.LONGITUDE_RANGE)), F.lit(False))
 
     checks = {
         "bad_key": ~ct.all_digits("unique_key"),

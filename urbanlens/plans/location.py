@@ -16,8 +16,8 @@ from urbanlens.sources.tables import TableLayout, read_extract
 
 def valid_coordinate(c: str) -> F.Column:
     """True for a ``float`` cell inside the state's latitude or longitude range."""
-    x = F.when(F.col(c).rlike(ct.FLOAT_PATTERN) & ~F.col(c).rlike(ct.INT_PATTERN), ct.number_value(c))
-    return F.coalesce(x.between(*R.LATITUDE_RANGE) | x.between(*R.LONGITUDE_RANGE), F.lit(False))
+    return F.coalesce(ct.bind(ct.float_value(c), lambda x: x.between(*R.LATITUDE_RANGE)
+                              | x.between(*R.LONGITUDE_RANGE)), F.lit(False))
 
 
 def borough_from_location(spark: SparkSession, root: str) -> DataFrame:

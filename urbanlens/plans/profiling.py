@@ -101,9 +101,16 @@ def melt_cells(spark: SparkSession, root: str) -> DataFrame:
 # --- the full profile ------------------------------------------------------------------------
 
 def build_profile(extract: DataFrame, zip_set: DataFrame, columns: Sequence[str] | str = C.ALL_COLUMNS,
-                  rules: Sequence[R.Rule] | None = None) -> DataFrame:
-    """The cell profile of the requested columns of a freshly read extract."""
-    indexed = C.spread(C.with_row_index(extract))
+                  rules: Sequence[R.Rule] | None = None, with_ids: bool = True) -> DataFrame:
+    """The cell profile of the requested columns of a freshly read extract.
+
+    Reports that only count cells pass ``with_ids=False``: the ids are then NULL, which saves the
+    pass that numbers the rows.
+    """
+    if with_ids:
+        indexed = C.spread(C.with_row_index(extract))
+    else:
+        indexed = C.spread(extract).select(F.lit(None).cast("bigint").alias("id"), "*")
     chosen = C.select_requested(indexed.drop("id"), columns).columns
     cells = C.melt(indexed.select("id", *[F.col(f"`{c}`") for c in chosen]), id_cols=("id",), columns=chosen)
     return P.profile_cells(cells, zip_set, rules)
@@ -137,9 +144,9 @@ def profile_service_requests(spark: SparkSession, root: str) -> DataFrame:
     return profile_job(spark, t.requests, C.ALL_COLUMNS, t.postal_codes, fresh_path(spark, "profile"))
 
 
-def _profile(spark: SparkSession, root: str) -> DataFrame:
+def _profile(spark: SparkSession, root: str, with_ids: bool = False) -> DataFrame:
     t = TableLayout(root)
-    return build_profile(read_extract(spark, t.requests), inputs.zip_set(spark, root))
+    return build_profile(read_extract(spark, t.requests), inputs.zip_set(spark, root), with_ids=with_ids)
 
 
 def base_type_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -178,5 +185,5 @@ def run_reports_job(spark: SparkSession, profile_path: str, names: Sequence[str]
 
 def run_profile_reports(spark: SparkSession, root: str) -> DataFrame:
     profile_path = fresh_path(spark, "profile")
-    write_profile(_profile(spark, root), profile_path)
+    write_profile(_profile(spark, root, with_ids=True), profile_path)
     return run_reports_job(spark, profile_path, list(reports.REPORTS), fresh_path(spark, "reports"))
