@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,15 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints go below it, never to a machine-local folder, so they
-    survive the loss of an executor.
+    survive the loss of an executor. Only a session with a local master and no such setting gets a
+    new temporary folder of its own, which then also serves as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="urbanlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
