@@ -46,8 +46,8 @@ def parse_datetime(c: Column | str) -> Column:
     lambda, so the expression stays small wherever it is used.
     """
     v = _col(c)
-    iso = F.regexp_replace(v, DATETIME_FIELDS, "$3-$1-$2 $4:$5:$6")
-    clock12 = F.when(v.rlike(DATETIME_PATTERN), iso).try_cast("timestamp_ntz")
+    matched = v.rlike(DATETIME_PATTERN)
+    clock12 = F.regexp_replace(v, DATETIME_FIELDS, "$3-$1-$2 $4:$5:$6").try_cast("timestamp_ntz")
     pm = F.upper(F.substring(v, -2, 1)) == "P"
 
     def to_24h(t: Column) -> Column:
@@ -55,7 +55,8 @@ def parse_datetime(c: Column | str) -> Column:
         shift = F.when(pm & (h != 12), 12).when(~pm & (h == 12), -12).otherwise(0)
         return F.when(h.between(1, 12) & (F.year(t) >= 1), t + F.make_dt_interval(F.lit(0), shift))
 
-    return bind(clock12, to_24h)
+    # Text that fails the pattern test never reaches the lambda, which Spark evaluates row by row.
+    return F.when(matched, bind(clock12, to_24h))
 
 
 def base_type(c: Column | str) -> Column:
