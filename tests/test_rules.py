@@ -90,3 +90,13 @@ def test_school_number_alone(spark):
     got = {r["value"]: r["semantic_type"] for r in P.check_values(values, [R.SCHOOL_NUMBER]).collect()}
     assert got == {"K300A": "undeterminable", "#12": "undeterminable", "M0123456789": "undeterminable",
                    "M123": "school_num", "Q7": "school_num"}
+
+
+def test_word_characters_are_letters_numbers_underscore(spark):
+    # Made-up values: a combining accent after the digits, a letter outside ASCII, a fraction sign.
+    values = spark.createDataFrame([("M12́",), ("M12é",), ("½ block",), ("́x",)], "value string")
+    got = {r["value"]: r["semantic_type"] for r in P.check_values(values, R.default_chain()).collect()}
+    assert got["M12́"] == "school_num"
+    assert got["M12é"] == "address_name"
+    assert got["½ block"] == "address_name"
+    assert got["́x"] == "undeterminable"

@@ -40,8 +40,10 @@ PHONE_PATTERN = r"^[1-9][0-9]{9}\z"
 PHONE_VALID_PATTERN = r"^(212|718|917)"
 SCHOOL_REGION_PATTERN = r"^(Alternative|Region|District)"
 SCHOOL_REGION_VALID_PATTERN = r"^.+\s([1-9]|10|75|Superintendency)\z"
-SCHOOL_NUMBER_PATTERN = r"(?U)^[BMQRX]?[0-9]{1,3}(\b|[A-Z])"
-ADDRESS_PATTERN = r"(?U)^[\w,.\-]"
+# Word characters are Unicode letters and numbers and the underscore; after the digits a school
+# number needs a non-word character, the end, or an upper-case letter.
+SCHOOL_NUMBER_PATTERN = r"^[BMQRX]?[0-9]{1,3}((?![\p{L}\p{N}_])|[A-Z])"
+ADDRESS_PATTERN = r"^[\p{L}\p{N}_,.\-]"
 
 UNDETERMINABLE = ("undeterminable", "n/a")
 UNKNOWN = ("unknown", "n/a")
