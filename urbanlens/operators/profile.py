@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions import celltypes as ct
 from urbanlens.functions import rules as R
+from urbanlens.operators.joins import broadcast_if_small
 
 
 def with_base_type(cells: DataFrame, value_col: str = "value") -> DataFrame:
@@ -58,9 +59,9 @@ def with_zip_member(df: DataFrame, zip_set: DataFrame, value_col: str = "value",
                     base_col: str = "base_type") -> DataFrame:
     """Add ``zip_member``: the cell is an ``int`` whose value is in the postal code set.
 
-    The ZIP set has at most one row per five-digit code, so it is broadcast.
+    The ZIP set is a small list of the state's codes; it is broadcast after a row count.
     """
-    z = F.broadcast(zip_set.select(F.col("zip").cast("bigint").alias("_zip")))
+    z = broadcast_if_small(zip_set.select(F.col("zip").cast("bigint").alias("_zip")))
     key = F.col("_int") if "_int" in df.columns else F.when(F.col(base_col) == "int", ct.int_value(value_col))
     return (df.join(z, key == F.col("_zip"), "left")
             .withColumn("zip_member", F.col("_zip").isNotNull()).drop("_zip"))

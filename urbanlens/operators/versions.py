@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions import celltypes as ct
 from urbanlens.functions import rules as R
+from urbanlens.operators.joins import broadcast_if_small
 from urbanlens.schema import REQUEST_COLUMNS
 
 # Reason codes, in the order they are listed for a row.
@@ -53,7 +54,7 @@ def same_columns(a: DataFrame, b: DataFrame) -> None:
 
 def with_reasons(requests: DataFrame, zip_set: DataFrame) -> DataFrame:
     """Add ``reasons``: the reason codes of a row, in ``REASONS`` order (empty when it is good)."""
-    zips = F.broadcast(zip_set.select(F.col("zip").cast("bigint").alias("_zip")))
+    zips = broadcast_if_small(zip_set.select(F.col("zip").cast("bigint").alias("_zip")))
     keyed = requests.join(zips, ct.int_value("incident_zip") == F.col("_zip"), "left")
     created, closed = ct.parse_datetime("created_date"), ct.parse_datetime("closed_date")
     lo, hi = (F.lit(v).cast("timestamp_ntz") for v in R.DATE_WINDOW)
