@@ -45,6 +45,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, chunks, tmp_path):
     assert _same(S.request_table(spark, paths), V.newest_versions(good))
     quarantined = spark.read.parquet(paths.quarantine).count()
     assert quarantined == src.count() - good.count()
+    compacted = S.compact_request_table(spark, paths, str(tmp_path / "compacted"))
+    assert _same(compacted, S.request_table(spark, paths))
 
 
 def test_daily_counts_and_base_types_resume(spark, chunks, tmp_path):

@@ -97,6 +97,15 @@ def request_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return versions.newest_versions(upserts)
 
 
+def compact_request_table(spark: SparkSession, paths: StreamPaths, output_path: str) -> DataFrame:
+    """Write the current request table once as Parquet, so readers need not merge every batch.
+
+    The batch folders stay as they are; a later compaction starts again from all of them.
+    """
+    request_table(spark, paths).write.parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 # --- running counts ---------------------------------------------------------------------------
 
 def _latest_counts(spark: SparkSession, paths: StreamPaths, keys: list[str], schema: str, count: str) -> DataFrame:
