@@ -72,10 +72,10 @@ def test_heating_by_age_stream(spark, sf0001, chunks, tmp_path):
     static = str(tmp_path / "static")
     lots = inputs.lots(spark, sf0001)
     gaz = inputs.gazetteer(spark, sf0001)
-    S.prepare_register(lots, static)
+    S.prepare_static_tables(lots, gaz, static)
     paths = S.StreamPaths(str(tmp_path / "heat"))
     for k in range(4):
         _deliver(spark, staged, incoming, k)
-        S.start_heating_by_building_age(spark, incoming, gaz, static, paths).awaitTermination()
+        S.start_heating_by_building_age(spark, incoming, static, paths).awaitTermination()
     batch = studies.complaints_by_building_age(linkage.clean_heat_complaints(src, gaz), lots)
     assert _same(S.heating_by_building_age(spark, static, paths), batch)

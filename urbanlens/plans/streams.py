@@ -35,7 +35,7 @@ def stream_base_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_heating_by_building_age(spark: SparkSession, root: str) -> DataFrame:
     static = fresh_path(spark, "stream_heating_register")
-    S.prepare_register(inputs.lots(spark, root), static)
+    S.prepare_static_tables(inputs.lots(spark, root), inputs.gazetteer(spark, root), static)
     paths = S.StreamPaths(fresh_path(spark, "stream_heating"))
-    S.start_heating_by_building_age(spark, _source(root), inputs.gazetteer(spark, root), static, paths).awaitTermination()
+    S.start_heating_by_building_age(spark, _source(root), static, paths).awaitTermination()
     return S.heating_by_building_age(spark, static, paths)

@@ -151,21 +151,24 @@ def base_type_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # --- heating complaints by building age -------------------------------------------------------
 
-def prepare_register(lots: DataFrame, folder: str) -> None:
-    """Write the static side once: lots per (address, borough, year) and lots per year."""
+def prepare_static_tables(lots: DataFrame, gazetteer: DataFrame, folder: str) -> None:
+    """Write the static side once: lots per (address, borough, year), lots per year, the gazetteer."""
     lots.groupBy(*linkage.LINK_KEYS, "year_built").agg(F.count(F.lit(1)).alias("k")).write.parquet(f"{folder}/per_key")
     studies.buildings_by_year(lots).write.parquet(f"{folder}/per_year")
+    gazetteer.write.parquet(f"{folder}/gazetteer")
 
 
-def start_heating_by_building_age(spark: SparkSession, source: str, gazetteer: DataFrame, static_folder: str,
+def start_heating_by_building_age(spark: SparkSession, source: str, static_folder: str,
                                   paths: StreamPaths, fmt: str = "parquet", once: bool = True) -> StreamingQuery:
     """Per batch, count heat complaints per address and add them to the years of the lots there.
 
-    The gazetteer and the prepared register are read once as static tables. A batch's complaints
+    The gazetteer and the register were written once by ``prepare_static_tables`` and are read
+    from there as static tables; the small gazetteer is broadcast. A batch's complaints
     are aggregated per (address, borough) before they meet the register, and each batch writes
     its change to the complaint count of every year it touched.
     """
     per_key = spark.read.parquet(f"{static_folder}/per_key")
+    gazetteer = spark.read.parquet(f"{static_folder}/gazetteer")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         complaints = linkage.clean_heat_complaints(batch, gazetteer)
