@@ -102,3 +102,14 @@ def test_dominant_type_ties_and_empty(spark):
     assert got == {"c": "int", "d": "string"}
     empty = spark.createDataFrame([], "column_name string, value string")
     assert dominant_types(with_base_type(empty)).count() == 0
+
+
+def test_profile_job_with_requested_columns(spark, sf0001, tmp_path):
+    t = TableLayout(sf0001)
+    out = profiling.profile_job(spark, t.requests, ["borough", "no_such_column", "latitude"], t.postal_codes,
+                                str(tmp_path / "p"))
+    rows = spark.read.parquet(t.requests).count()
+    assert sorted(r[0] for r in out.select("column_name").distinct().collect()) == ["borough", "latitude"]
+    assert out.count() == 2 * rows
+    folders = sorted(p for p in os.listdir(tmp_path / "p") if p.startswith("column="))
+    assert folders == ["column=borough", "column=latitude"]
