@@ -97,8 +97,7 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
 
     Each task keeps its own top ``k`` before the final merge, so only ``k`` rows per task move.
     """
-    total = df.count()
-    nulls = df.where(F.col(column).isNull()).count()
+    total, nulls = df.agg(F.count(F.lit(1)), F.count_if(F.col(column).isNull())).first()
     # Half-up rounding of the exact ratio to two places, in integer arithmetic.
     share = ((nulls * 200 + total) // (2 * total)) / 100 if total else None
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("count"))
