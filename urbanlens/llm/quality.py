@@ -18,6 +18,7 @@ from urbanlens.llm.staging import staged
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
+GROUP_PARTS = 16
 WINDOW_STEPS = (1, 2, 4)  # hashes of 1, 2 and 4 words pair up to those of 8
 
 
@@ -126,9 +127,15 @@ def adaptive_fences(signals: DataFrame, rules: tuple[Rule, ...] = RULES, min_row
     languages those of all documents. Texts without words are not sketched.
     """
     names = [r.signal for r in rules]
-    own = signals.where("n_words > 0").groupBy("lang", "source").agg(
+    # Narrow rows travel once, to one of a few places per group, so that the number of sketches depends
+    # on the groups alone and not on the tasks, and no group has to fit in one place.
+    spread = signals.where("n_words > 0").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(GROUP_PARTS)))
+    partly = spread.repartition("lang", "source", "part").groupBy("lang", "source", "part").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(s).alias(s) for s in names]
     )
+    own = staged(partly.groupBy("lang", "source").agg(
+        F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in names]
+    ), "quality_sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(s).alias(s) for s in names]]
     by_lang = own.groupBy("lang").agg(*merged).select("lang", F.struct("n", *names).alias("of_lang"))
     by_all = own.groupBy(F.lit(0).alias("one")).agg(*merged).select("one", F.struct("n", *names).alias("of_all"))

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm import decontaminate, lines, pieces, quality, simhash, toxicity
+from urbanlens.llm import decontaminate, lines, pieces, quality, sharding, simhash, suffixes, toxicity, warc
+from urbanlens.llm.staging import staged
+from urbanlens.session import fresh_path
+
+SHARDS = 40
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,12 +26,41 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_verdicts(table(spark, root, "documents"))
 
 
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """A shard and a place in it for every document: 40 shards of about equal bytes, near in metadata."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = table(spark, root, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+    rows = staged(rows, "document_sizes")
+    target = max(1, (rows.agg(F.sum("size")).first()[0] or 0) // SHARDS)
+    shards = sharding.kd_shards(rows, "size", ["lang", "source", "doc_id", "size"], target)
+    return sharding.number_rows(staged(shards.drop("lang", "source"), "document_shards")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages into WARC archives and return what the archives hold when read back."""
+    path = fresh_path(spark, "page_archives")
+    warc.write_archives(table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SimHash and the smallest id that it is linked to by near-duplicates."""
     groups = simhash.near_duplicate_groups(table(spark, root, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes each document loses as copies of earlier passages, and a digest of what it keeps."""
+    kept = suffixes.drop_repeated_passages(table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines each document loses as copies of lines elsewhere, and a digest of what it keeps."""
     kept = lines.drop_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
