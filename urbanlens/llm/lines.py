@@ -138,7 +138,7 @@ def _dropper(min_chars: int, names: list[str]):
                 text, drop = text.as_py(), {k.encode() for k in drop.as_py() or ()}
                 own = (text or "").encode().split(b"\n")
                 kept = [x for x in own if line_key(x) not in drop] if drop else own
-                texts.append(b"\n".join(kept).decode() if drop else text)
+                texts.append(text if text is None else b"\n".join(kept).decode())
                 lines.append(len(own))
                 dropped.append(len(own) - len(kept))
             made = {"text": pa.array(texts, pa.string()), "n_lines": pa.array(lines, pa.int64()),

@@ -14,6 +14,7 @@ bit for it, so a passage that a third of all documents share costs no more than
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,57 +29,77 @@ MATCH = 100
 PERIOD = 57
 COVER = (0, 1, 3, 13, 32, 36, 43, 52)  # every difference modulo 57 occurs between two of them
 NAME = MATCH - PERIOD + 1
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 BUCKET_BYTES = 32_000_000  # text per bucket
 BASE = 0x9E3779B97F4A7C15
 
 
-def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from every position on, put together from those of powers of two."""
-    power, width, total, done = data.astype(np.uint64) + np.uint64(1), 1, np.zeros(len(data), np.uint64), 0
-    while size >= width:
-        factor = np.uint64(pow(BASE, width, 2**64))
-        if size & width:
-            total *= factor
-            total[: len(data) - done] += power[done:]
-            done += width
-        later = power[width:].copy()
-        power *= factor
-        power[: len(later)] += later
-        width *= 2
-    total ^= total >> np.uint64(32)
-    return total * np.uint64(BASE)
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, b, np.uint64))) for b in (BASE, pow(BASE, -1, 2**64)))
 
 
 class Chunk:
-    """The bytes of consecutive documents, and where each of them ends."""
+    """The bytes of consecutive documents, where each of them ends, and hashes of what they hold."""
 
     def __init__(self, data: bytes, sizes: np.ndarray) -> None:
         self.bytes = np.frombuffer(zstandard.decompress(data, max_output_size=2**31 - 1), np.uint8)
-        self.ends = np.cumsum(sizes)
+        self.sizes, self.ends = sizes, np.cumsum(sizes)
         self.starts = self.ends - sizes
+        up, self._down = _powers(1 << max(10, len(self.bytes).bit_length()))
+        self._sums = np.zeros(len(self.bytes) + 1, np.uint64)
+        np.cumsum(up[: len(self.bytes)] * (self.bytes + np.uint64(1)), out=self._sums[1:])
 
-    def _fits(self, size: int) -> np.ndarray:
-        """Positions from which ``size`` bytes on lie in the same document."""
-        room = np.zeros(len(self.bytes) + 1, np.int32)
-        long = self.ends - self.starts >= size
-        np.add.at(room, self.starts[long], 1)
-        np.add.at(room, self.ends[long] - size + 1, -1)
-        return np.cumsum(room[:-1]) > 0
+    def hashes(self, at: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the ``size`` bytes from every position in ``at`` on."""
+        sums = (self._sums[at + size] - self._sums[at]) * self._down[at]
+        return (sums ^ sums >> np.uint64(32)) * np.uint64(BASE)
+
+    def _drop_ends(self, wanted: np.ndarray, size: int) -> np.ndarray:
+        """Positions in ``wanted`` from which ``size`` bytes on lie in the same document."""
+        for start, end in zip(np.maximum(self.starts, self.ends - size + 1), self.ends):
+            wanted[start:end] = False
+        return np.flatnonzero(wanted)
 
     def names(self) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the difference cover, counted from each document's start, and their names."""
-        offset = np.arange(len(self.bytes)) - np.repeat(self.starts, self.ends - self.starts)
-        at = np.flatnonzero(np.isin(offset % PERIOD, COVER) & self._fits(NAME))
-        return at, window_hashes(self.bytes, NAME)[at]
+        longest = int(self.sizes.max(initial=0))
+        cover = np.isin(np.arange(PERIOD), COVER)
+        cover = np.tile(cover, longest // PERIOD + 1)
+        at = self._drop_ends(np.concatenate([cover[:n] for n in self.sizes]), NAME)
+        return at, self.hashes(at, NAME)
 
     def suffixes(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffixes with a repeated name at an offset below the period, and the keys of their buckets."""
-        near = np.zeros(len(self.bytes) + 1, np.int32)
-        np.add.at(near, np.maximum(repeated - PERIOD + 1, 0), 1)
-        np.add.at(near, repeated + 1, -1)
-        at = np.flatnonzero((np.cumsum(near[:-1]) > 0) & self._fits(MATCH))
-        return at, window_hashes(self.bytes, MATCH)[at]
+        count = np.zeros(len(self.bytes) + PERIOD + 1, np.int32)
+        count[repeated + 1] = 1
+        np.cumsum(count, out=count)  # repeated names before each position
+        at = self._drop_ends(count[PERIOD:-1] > count[: len(self.bytes)], MATCH)
+        return at, self.hashes(at, MATCH)
+
+
+class Keys:
+    """Keys in sorted order without repeats, and how the given ones relate to them."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+        new = np.append(True, ranked[1:] != ranked[:-1])[: len(keys)]
+        self.unique = ranked[new]
+        self.which = np.empty(len(keys), np.int64)
+        self.which[order] = np.cumsum(new) - 1
+        self.again = np.ones(len(keys), bool)  # not the first of its kind
+        self.again[order[new]] = False
+
+    def answered(self, answers: list[dict] | None, buckets: int) -> np.ndarray:
+        """Which different keys got a yes from their bucket."""
+        edges = [*np.searchsorted(self.unique, _bucket_starts(buckets)), len(self.unique)]
+        yes = np.zeros(len(self.unique), bool)
+        for a in answers or ():
+            low, high = edges[a["bucket"]], edges[a["bucket"] + 1]
+            yes[low:high] = np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=high - low)
+        return yes
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
@@ -117,7 +138,7 @@ def _sorted_buckets(chunks: DataFrame, keys_of: Callable[[dict], np.ndarray], bu
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = np.unique(keys_of(row))
+                keys = Keys(keys_of(row)).unique
                 edges = np.searchsorted(keys, _bucket_starts(buckets))
                 for n, own in enumerate(np.split(keys, edges[1:])):
                     if len(own):
@@ -151,22 +172,13 @@ def _bucket_starts(buckets: int) -> np.ndarray:
     return np.arange(buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
 
 
-def _is_set(keys: np.ndarray, answers: list[dict], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per key, whether a bucket has answered yes, and whether the same chunk holds it further ahead."""
-    unique, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    edges = [*np.searchsorted(unique, _bucket_starts(buckets)), len(unique)]
-    yes = np.zeros(len(unique), bool)
-    for a in answers or ():
-        low, high = edges[a["bucket"]], edges[a["bucket"] + 1]
-        yes[low:high] = np.unpackbits(np.frombuffer(a["bits"], np.uint8), count=high - low)
-    return yes[which], first[which] != np.arange(len(keys))
-
-
-def _repeated_names(chunk: Chunk, answers: list[dict], buckets: int) -> np.ndarray:
+def _repeated_names(chunk: Chunk, answers: list[dict] | None, buckets: int) -> np.ndarray:
+    """Cover positions whose name occurs again, in this chunk or in another."""
     at, names = chunk.names()
-    elsewhere, again = _is_set(names, answers, buckets)
-    repeated = np.isin(names, names[again]) | elsewhere
-    return at[repeated]
+    keys = Keys(names)
+    repeated = keys.answered(answers, buckets)
+    repeated[keys.which[keys.again]] = True
+    return at[repeated[keys.which]]
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -205,8 +217,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 def _without_repeats(row: dict, buckets: int) -> pa.RecordBatch:
     chunk = Chunk(row["data"], np.array(row["sizes"]))
     at, keys = chunk.suffixes(_repeated_names(chunk, row["names"], buckets))
-    earlier, again = _is_set(keys, row["earlier"], buckets)
-    at = at[earlier | again]
+    keys = Keys(keys)
+    at = at[keys.answered(row["earlier"], buckets)[keys.which] | keys.again]
     cover = np.zeros(len(chunk.bytes) + 1, np.int32)
     np.add.at(cover, at, 1)
     np.add.at(cover, at + MATCH, -1)
