@@ -29,6 +29,7 @@ MATCH = 100
 PERIOD = 57
 COVER = (0, 1, 3, 13, 32, 36, 43, 52)  # every difference modulo 57 occurs between two of them
 NAME = MATCH - PERIOD + 1
+NAME_BITS = np.uint64(2**64 - 2**24)  # names only rule suffixes out, so 40 bits will do
 CHUNK_BYTES = 2_000_000
 BUCKET_BYTES = 32_000_000  # text per bucket
 BASE = 0x9E3779B97F4A7C15
@@ -68,7 +69,7 @@ class Chunk:
         cover = np.isin(np.arange(PERIOD), COVER)
         cover = np.tile(cover, longest // PERIOD + 1)
         at = self._drop_ends(np.concatenate([cover[:n] for n in self.sizes]), NAME)
-        return at, self.hashes(at, NAME)
+        return at, self.hashes(at, NAME) & NAME_BITS
 
     def suffixes(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffixes with a repeated name at an offset below the period, and the keys of their buckets."""
