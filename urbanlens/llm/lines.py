@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from urbanlens.llm.staging import staged
+from urbanlens.operators.joins import salted_join
 
 FILTER_BITS = 2**27
 SEGMENT_BYTES = 2**17
@@ -167,7 +168,7 @@ def drop_repeated_lines(
         .where(F.col("n") >= min_docs).drop("n")
     )
     drops = (
-        suspects.join(repeated, "key").where("id < keeper")
+        salted_join(suspects, repeated, ["key"]).where("id < keeper")
         .groupBy(F.col("id").alias("_id")).agg(F.collect_set("key").alias("_drop"))
     )
     kept = [f for f in keyed.schema.fields if f.name != "_id"]
