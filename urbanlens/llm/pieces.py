@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 250_000
 BATCH_CHARS = 2_000_000
 
 
