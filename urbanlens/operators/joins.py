@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +43,11 @@ def salted_join(
         .select(*on, F.lit(True).alias("_hot"))
     )
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # Rows with a NULL key find no partner anywhere, so they can go to any salt value.
+    spread = F.coalesce(F.col("_hot"), reduce(or_, [F.col(c).isNull() for c in on]))
     big_s = (
         big.join(hot, on, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+        .withColumn("_salt", F.when(spread, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
         .drop("_hot")
     )
     small_s = (

@@ -95,6 +95,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             cov = F.covar_samp(xa, xb)
             den = F.stddev_samp(xa) * F.stddev_samp(xb)
             corr = F.when(F.count(xa) >= 2, F.try_divide(cov, F.nullif(den, F.lit(0.0))))
+            # Rounding may leave the range by a hair.
+            corr = F.when(corr.isNotNull(), F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))
             aggs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
                                  corr.alias("correlation")))
     wide = df.agg(F.array(*aggs).alias("pairs"))

@@ -9,7 +9,7 @@ from urbanlens.functions import celltypes as ct
 from urbanlens.operators import cells as C
 from urbanlens.operators import versions as V
 from urbanlens.plans import inputs
-from urbanlens.schema import REDUCED_COLUMNS, REQUEST_SCHEMA
+from urbanlens.schema import REDUCED_COLUMNS
 from urbanlens.session import fresh_path
 from urbanlens.sources import csv as csv_io
 from urbanlens.sources import lookups
@@ -56,7 +56,7 @@ def append_job(spark: SparkSession, first_path: str, second_path: str, output_pa
         raise ValueError(f"column lists differ: {declared[0]} vs {declared[1]}")
     first, second = read_extract(spark, first_path), read_extract(spark, second_path)
     csv_io.write_csv(first.unionByName(second), output_path)
-    return csv_io.read_written_csv(spark, output_path, REQUEST_SCHEMA)
+    return csv_io.read_written_csv(spark, output_path, first.schema)
 
 
 def append_request_extracts(spark: SparkSession, root: str) -> DataFrame:
@@ -66,8 +66,9 @@ def append_request_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_job(spark: SparkSession, extract_path: str, output_path: str, files: int = COMPACT_FILES) -> DataFrame:
     """Rewrite an extract as ``files`` headered CSV files; the input files are kept."""
-    csv_io.compact(read_extract(spark, extract_path), output_path, files)
-    return csv_io.read_written_csv(spark, output_path, REQUEST_SCHEMA)
+    extract = read_extract(spark, extract_path)
+    csv_io.compact(extract, output_path, files)
+    return csv_io.read_written_csv(spark, output_path, extract.schema)
 
 
 def compact_request_files(spark: SparkSession, root: str) -> DataFrame:

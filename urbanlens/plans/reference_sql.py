@@ -18,7 +18,8 @@ gz_listed AS (
 ),
 gz_entries AS (
     SELECT upper(regexp_replace(raw_name, {WS_EDGES}, '', 'g')) AS name, borough FROM gz_listed
-    UNION ALL SELECT DISTINCT borough AS name, borough FROM gz_listed
+    UNION ALL SELECT DISTINCT b AS name, b AS borough
+    FROM (SELECT upper(regexp_replace(f[1], {WS_EDGES}, '', 'g')) AS b FROM gz_fields)
     UNION ALL SELECT 'NEW YORK' AS name, 'MANHATTAN' AS borough
 ),
 gz_ranked AS (

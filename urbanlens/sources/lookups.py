@@ -28,7 +28,9 @@ def neighborhood_gazetteer(lines: DataFrame, line_col: str = "line") -> DataFram
         F.explode(F.slice("f", 2, F.greatest(F.size("f") - 1, F.lit(1)))).alias("name"),
     ).where(F.size(F.col("f")) > 1)
     names = listed.select(F.upper(strip_space("name")).alias("name"), "borough").where(F.col("name") != "")
-    boroughs = listed.select(F.col("borough").alias("name"), "borough").distinct()
+    # A line may hold a borough alone.
+    own = fields.select(F.upper(strip_space(F.col("f")[0])).alias("borough"))
+    boroughs = own.select(F.col("borough").alias("name"), "borough").distinct()
     alias_rows = lines.sparkSession.createDataFrame(list(BOROUGH_ALIASES.items()), "name string, borough string")
     entries = names.unionByName(boroughs).unionByName(alias_rows).where(F.col("borough") != "")
     rank = F.array_position(F.array(*[F.lit(b) for b in BOROUGH_PRIORITY]), F.col("borough"))

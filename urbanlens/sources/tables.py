@@ -6,13 +6,15 @@ type inference. Extracts may be Parquet or headered CSV; register files are stac
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from urbanlens.schema import BUILDING_SCHEMA, REQUEST_SCHEMA
+from urbanlens.schema import BUILDING_SCHEMA
 from urbanlens.sources import csv as csv_io
 
 
@@ -54,15 +56,30 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
+def column_name(header: str) -> str:
+    """The library's name for a header as the hotline exports it: ``Unique Key`` is ``unique_key``."""
+    return re.sub(r"[^0-9a-z]+", "_", header.lower()).strip("_")
+
+
 def read_extract(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read a request extract as 32 nullable text columns with an explicit schema.
+    """Read a request extract as nullable text, with all the columns that its files have.
 
-    ``.csv`` paths are read as headered CSV (see ``sources.csv.read_raw_csv``); anything else as Parquet.
+    Headers are brought to the library's form by ``column_name``; two that become the same are an
+    error. ``.csv`` paths are read as headered CSV (see ``sources.csv.read_raw_csv``); anything else as
+    Parquet. A job that needs a column which the files lack fails with an error that names it.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    stored = stored_columns(spark, paths)
+    names = [column_name(c) for c in stored]
+    if len(set(names)) < len(names):
+        raise ValueError(f"headers that only differ in case or punctuation: {stored}")
     if all(_is_csv(p) for p in paths):
-        return csv_io.read_raw_csv(spark, paths, schema=REQUEST_SCHEMA)
-    return spark.read.schema(REQUEST_SCHEMA).parquet(*paths)
+        rows = csv_io.read_raw_csv(spark, paths, schema=StructType([StructField(c, StringType()) for c in stored]))
+        return rows if names == stored else rows.toDF(*names)
+    scan = spark.read.parquet(*paths)
+    if names == stored and all(f.dataType == StringType() for f in scan.schema):
+        return scan
+    return scan.select(*[scan[f"`{c}`"].cast("string").alias(n) for c, n in zip(stored, names)])
 
 
 def stored_columns(spark: SparkSession, path: str | Sequence[str]) -> list[str]:

@@ -24,6 +24,10 @@ from urbanlens.operators.cells import melt
 from urbanlens.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
 
 
+# Enough files to keep a cluster's cores busy in every batch; start functions take another number.
+FILES_PER_BATCH = 1000
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job keeps its progress and its output, below one folder."""
@@ -43,7 +47,7 @@ class StreamPaths:
         return f"{self.root}/quarantine"
 
 
-def read_request_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int = 1) -> DataFrame:
+def read_request_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Request files under ``source`` (a folder or glob) as a stream, oldest first, schema enforced."""
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
@@ -74,7 +78,7 @@ def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 # --- ingestion with quarantine and upsert ----------------------------------------------------
 
 def start_ingest(spark: SparkSession, source: str, paths: StreamPaths, fmt: str = "parquet",
-                 once: bool = True) -> StreamingQuery:
+                 once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Quarantine rows with a bad key or created date; upsert the others by ``unique_key``.
 
     Each batch writes its quarantined rows with their reasons, and the newest version of each key
@@ -87,7 +91,7 @@ def start_ingest(spark: SparkSession, source: str, paths: StreamPaths, fmt: str
         good = judged.where(F.size("reasons") == 0).drop("reasons")
         _write_batch(versions.newest_versions(good), paths.output, batch_id)
 
-    return _run(read_request_stream(spark, source, fmt), paths, handle, once=once)
+    return _run(read_request_stream(spark, source, fmt, files_per_batch), paths, handle, once=once)
 
 
 def request_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -116,13 +120,13 @@ def _latest_counts(spark: SparkSession, paths: StreamPaths, keys: list[str], sch
 
 
 def start_daily_type_counts(spark: SparkSession, source: str, paths: StreamPaths, fmt: str = "parquet",
-                            once: bool = True) -> StreamingQuery:
+                            once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running counts per calendar day and complaint type; late rows count in their own day.
 
     No watermark is set, so a row however late updates its day; the state holds one count per day
     and type. Each batch writes the groups it changed (update mode).
     """
-    stream = read_request_stream(spark, source, fmt)
+    stream = read_request_stream(spark, source, fmt, files_per_batch)
     day = F.to_date(ct.parse_datetime("created_date"))
     counts = (stream.select(day.alias("day"), "complaint_type").where(F.col("day").isNotNull())
               .groupBy("day", "complaint_type").agg(F.count(F.lit(1)).alias("complaints")))
@@ -135,9 +139,9 @@ def daily_type_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def start_base_type_counts(spark: SparkSession, source: str, paths: StreamPaths, fmt: str = "parquet",
-                           once: bool = True) -> StreamingQuery:
+                           once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Running cell counts per column and base type (NULL counting as ``string``)."""
-    stream = read_request_stream(spark, source, fmt)
+    stream = read_request_stream(spark, source, fmt, files_per_batch)
     cells = melt(stream, id_cols=(), columns=REQUEST_COLUMNS)
     counts = (cells.select("column_name", ct.base_type("value").alias("base_type"))
               .groupBy("column_name", "base_type").agg(F.count(F.lit(1)).alias("cells")))
@@ -159,7 +163,7 @@ def prepare_static_tables(lots: DataFrame, gazetteer: DataFrame, folder: str) ->
 
 
 def start_heating_by_building_age(spark: SparkSession, source: str, static_folder: str,
-                                  paths: StreamPaths, fmt: str = "parquet", once: bool = True) -> StreamingQuery:
+                                  paths: StreamPaths, fmt: str = "parquet", once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Per batch, count heat complaints per address and add them to the years of the lots there.
 
     The gazetteer and the register were written once by ``prepare_static_tables`` and are read
@@ -178,7 +182,7 @@ def start_heating_by_building_age(spark: SparkSession, source: str, static_folde
                  .agg(F.sum(F.col("n") * F.col("k")).cast("bigint").alias("complaints")))
         _write_batch(delta, paths.output, batch_id)
 
-    return _run(read_request_stream(spark, source, fmt), paths, handle, once=once)
+    return _run(read_request_stream(spark, source, fmt, files_per_batch), paths, handle, once=once)
 
 
 def heating_by_building_age(spark: SparkSession, static_folder: str, paths: StreamPaths) -> DataFrame:
