@@ -19,11 +19,12 @@ from pyspark.sql.window import Window
 
 from urbanlens.llm.staging import staged
 
-VALUE_BITS, TIE_BITS = 20, 32
+VALUE_BITS, TIE_BITS = 20, 20
 EXTENT = 1 << (VALUE_BITS + TIE_BITS)
-BINS = 1024
-CUT_ERROR = 0.001  # of a shard's bytes
+BINS = 4096
+CUT_ERROR = 0.003  # of a shard's bytes
 SLOT_PARTS = 64
+ROWS_PER_TASK = 1_000_000  # the rows are narrow and read again for every cut
 
 
 @dataclass
@@ -144,7 +145,9 @@ def kd_shards(rows: DataFrame, weight: str, dimensions: Sequence[str], target: i
     the tree's order. Repeated rows may part, and an empty table stays empty. ``rows`` is stored once,
     so leave wide columns out and join them later.
     """
-    placed = staged(coordinates(rows, dimensions).withColumn("_weight", F.col(weight).cast("long")), "shard_points")
+    tasks = max(8, rows.count() // ROWS_PER_TASK)
+    points = coordinates(rows, dimensions).withColumn("_weight", F.col(weight).cast("long"))
+    placed = staged(points.repartition(tasks), "shard_points")
     total = placed.agg(F.sum("_weight")).first()[0] or 0
     tree = [Node(max(1, round(total / max(1, target))), [0] * len(dimensions), [EXTENT] * len(dimensions))]
     while open_nodes := [i for i, n in enumerate(tree) if n.leaves > 1 and n.dimension < 0]:
