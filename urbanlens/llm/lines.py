@@ -103,7 +103,7 @@ def repeated_filter(docs: DataFrame, min_chars: int = MIN_CHARS, bits: int = FIL
     parts = docs.select("text").mapInArrow(build, "segment long, once binary, twice binary")
     merged = parts.repartition("segment").mapInArrow(merge, "segment long, twice binary")
     bitmap = np.zeros(bits // 8, np.uint8)
-    for row in merged.toLocalIterator():  # bits / 8 bytes in all
+    for row in merged.collect():  # bits / 8 bytes in all
         start = row["segment"] * SEGMENT_BYTES
         bitmap[start : start + len(row["twice"])] = np.frombuffer(row["twice"], np.uint8)
     return bitmap

@@ -93,7 +93,7 @@ def _histograms(rows: DataFrame, tree: list[Node], asked: dict[tuple[int, int],
 
     parts = rows.select("_x", "_weight").mapInArrow(run, "node long, d long, bin long, bytes long")
     found = {key: np.zeros(BINS) for key in asked}
-    for r in parts.groupBy("node", "d", "bin").agg(F.sum("bytes").alias("bytes")).toLocalIterator():
+    for r in parts.groupBy("node", "d", "bin").agg(F.sum("bytes").alias("bytes")).collect():
         found[r["node"], r["d"]][r["bin"]] = r["bytes"]
     return found
 
