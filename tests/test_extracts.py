@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 from urbanlens.operators.joins import salted_join
 from urbanlens.operators.studies import correlation_matrix
 from urbanlens.plans import ingest
+from urbanlens.schema import REQUEST_COLUMNS
 from urbanlens.sources.lookups import neighborhood_gazetteer
-from urbanlens.sources.tables import read_extract
+from urbanlens.sources.tables import import_export, read_extract, read_register
 
 EXPORTED = ["Unique Key", "Complaint Type", "Vehicle Type (other)"]
 NAMES = ["unique_key", "complaint_type", "vehicle_type_other"]
@@ -59,3 +60,24 @@ def test_rows_without_a_key_stay_once_in_a_salted_left_join(spark):
     small = spark.createDataFrame([("k", "x"), ("z", "y")], "key string, v string")
     joined = salted_join(big, small, ["key"], "left", hot_share=0.1, buckets=4)
     assert sorted(map(str, joined.collect())) == sorted(map(str, big.join(small, ["key"], "left").collect()))
+
+
+def test_an_export_is_matched_by_header(spark, tmp_path):
+    headers = [c.replace("_", " ").title() for c in reversed(REQUEST_COLUMNS)]
+    headers[headers.index("X Coordinate")] += " (State Plane)"
+    rows = spark.createDataFrame([[*map(str, range(32)), "extra"], ["", *map(str, range(1, 32)), None]], [*headers, "Bridge Name"])
+    rows.write.parquet(str(tmp_path / "export"))
+    read = import_export(spark, str(tmp_path / "export"))
+    assert read.columns == [*REQUEST_COLUMNS, "bridge_name"]
+    assert {(r.unique_key, r.location, r.bridge_name) for r in read.collect()} == {("31", "0", "extra"), ("31", None, None)}
+    rows.drop("Status", "City").write.parquet(str(tmp_path / "less"))
+    with pytest.raises(ValueError, match="missing columns: city, status"):
+        import_export(spark, str(tmp_path / "less"))
+
+
+def test_a_register_may_lie_in_several_files(spark, sf0001, tmp_path):
+    lots = read_register(spark, f"{sf0001}/buildings.parquet")
+    for code in ("MN", "BX"):
+        lots.where(lots.borough == code).write.parquet(str(tmp_path / code))
+    both = read_register(spark, [str(tmp_path / "MN"), str(tmp_path / "BX")])
+    assert both.count() == lots.where(lots.borough.isin("MN", "BX")).count() > 0

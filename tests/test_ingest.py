@@ -73,7 +73,7 @@ def test_newest_version_rules(spark):
 
 def test_quarantine_matches_duckdb(spark, sf001, tmp_path):
     t = TableLayout(sf001)
-    got = ingest.quarantine_job(spark, t.requests, t.postal_codes, str(tmp_path / "clean"), str(tmp_path / "q"))
+    got = ingest.quarantine_job(spark, t.requests, t.postal_codes, str(tmp_path / "judged"))
     got = {r["id"]: list(r["reasons"]) for r in got.collect()}
     from urbanlens.plans.profiling_sql import FLOAT_RE, INT_RE, ZIPSET_CTE, int_expr, num_expr, ts_expr
 
@@ -98,5 +98,5 @@ def test_quarantine_matches_duckdb(spark, sf001, tmp_path):
     SELECT id, reasons FROM j WHERE len(reasons) > 0"""
     expected = {row[0]: list(row[1]) for row in con.execute(sql).fetchall()}
     assert got == expected
-    clean = spark.read.parquet(str(tmp_path / "clean")).count()
+    clean = spark.read.parquet(str(tmp_path / "judged" / "verdict=clean")).count()
     assert clean + len(got) == spark.read.parquet(t.requests).count()

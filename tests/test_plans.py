@@ -17,3 +17,7 @@ def test_heat_filter_is_pushed_to_the_scan(spark, sf0001):
 def test_counts_by_hour_reads_one_column(spark, sf0001):
     plan = _plan(explore.counts_by_hour(spark, sf0001))
     assert "ReadSchema: struct<created_date:string>" in plan
+
+
+def test_a_looked_up_key_is_pushed_to_the_scan(spark, sf0001):
+    assert "EqualTo(unique_key," in _plan(explore.lookup_request_by_key(spark, sf0001))

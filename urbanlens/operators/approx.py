@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanlens.operators.cells import melt
-from urbanlens.operators.joins import broadcast_if_small
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
@@ -25,56 +23,27 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> Da
     return est.unpivot([], list(columns), "column_name", "distinct_estimate")
 
 
-def _misra_gries(columns: Sequence[str], counters: int):
-    """Per task, keep at most ``counters`` candidate values per column (Misra-Gries summaries).
-
-    Any value holding more than ``1 / (counters + 1)`` of a task's non-NULL cells of a column
-    survives. Memory per task is ``counters`` entries per column plus one Arrow batch.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[str, dict[str, int]] = {c: {} for c in columns}
-        for pdf in batches:
-            for c in columns:
-                counts = pdf[c].dropna().value_counts()
-                summary = summaries[c]
-                for value, n in counts.items():
-                    summary[value] = summary.get(value, 0) + int(n)
-                if len(summary) > counters:
-                    cut = sorted(summary.values(), reverse=True)[counters]
-                    summaries[c] = {v: n - cut for v, n in summary.items() if n > cut}
-        rows = [(c, v) for c, summary in summaries.items() for v in summary]
-        yield pd.DataFrame(rows, columns=["column_name", "value"])
-
-    return run
-
-
 def approx_top_values(df: DataFrame, columns: Sequence[str], report_share: float = 0.03,
-                      counters: int = 40) -> DataFrame:
-    """``(column_name, value, share)`` for values holding about ``report_share`` or more of a column.
+                      candidates: int = 40, tracked: int = 1000) -> DataFrame:
+    """``(column_name, value, share)`` for values holding ``report_share`` or more of a column.
 
-    Pass one keeps per task a Misra-Gries summary of ``counters`` values per column; a value with at
-    least ``1 / (counters + 1)`` of the non-NULL cells overall has at least that share in some task,
-    so it is among the candidates. Pass two counts only the candidates exactly, so the reported
-    shares are exact. Candidates number at most ``counters`` per column per task.
+    One sketch per column tracks ``tracked`` values and names its ``candidates`` most frequent ones,
+    whatever the number of tasks; they are then counted exactly. Its counts are off by at most about
+    ``3.5 / tracked`` of the column, far less than ``report_share``.
     """
-    cols = list(columns)
-    texts = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in cols])
-    candidates = texts.mapInPandas(_misra_gries(cols, counters), "column_name string, value string").distinct()
-    cells = melt(texts, id_cols=(), columns=cols).where(F.col("value").isNotNull())
-    totals = cells.groupBy("column_name").agg(F.count(F.lit(1)).alias("_total"))
-    hits = (cells.join(broadcast_if_small(candidates, 1_000_000), ["column_name", "value"], "left_semi")
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
-    return (hits.join(F.broadcast(totals), "column_name")
-            .select("column_name", "value", (F.col("_n") / F.col("_total")).alias("share"))
-            .where(F.col("share") >= report_share))
+    cells = melt(df, id_cols=(), columns=list(columns)).where(F.col("value").isNotNull())
+    top = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(value, {candidates}, {tracked})").alias("_top"))
+    named = F.broadcast(top.select("column_name", "_total", F.explode("_top.item").alias("value")))
+    hits = cells.join(named, ["column_name", "value"]).groupBy("column_name", "value", "_total").agg(F.count(F.lit(1)).alias("_n"))
+    return hits.select("column_name", "value", (F.col("_n") / F.col("_total")).alias("share")).where(F.col("share") >= report_share)
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                      accuracy: int = 10_000) -> DataFrame:
     """``(column_name, q, value)``: ``percentile_approx`` with rank error at most ``n / accuracy``."""
-    cells = melt(df.select(*columns), id_cols=(), columns=list(columns)).where(F.col("value").isNotNull())
-    cells = cells.select("column_name", F.col("value").cast("double").alias("v"))
+    doubles = df.select(*[F.col(c).cast("double") for c in columns])
+    cells = doubles.unpivot([], list(columns), "column_name", "v").where(F.col("v").isNotNull())
     q = cells.groupBy("column_name").agg(F.percentile_approx("v", list(probs), accuracy).alias("qs"))
     return q.select("column_name", F.posexplode("qs").alias("k", "value")).select(
         "column_name", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("k") + 1).alias("q"), "value")

@@ -18,14 +18,16 @@ ALL_COLUMNS = ":all"
 OFFSETS_BROADCAST_MAX_FILES = 200_000
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, scan: DataFrame | None = None) -> DataFrame:
     """Round-robin repartition when ``df`` has fewer partitions than the cluster has cores.
 
+    Where ``df`` adds joins to a scan, pass that ``scan``: counting its partitions runs no job.
+
     A large extract arrives in many file splits and is left as it is; a table stored as one or two
     row groups would otherwise run all of its per-cell work in one task.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if (scan or df).rdd.getNumPartitions() < target else df
 
 
 def select_requested(df: DataFrame, requested: Sequence[str] | str) -> DataFrame:

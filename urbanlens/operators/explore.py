@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +20,20 @@ def with_date_parts(requests: DataFrame, date_col: str = "created_date") -> Data
     )
 
 
+def in_years(requests: DataFrame, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Rows created from ``first_year`` to ``last_year``, both included; either bound may be left out.
+
+    Rows whose created date is missing or doesn't parse are dropped in any case.
+    """
+    year = F.year(parse_datetime("created_date"))
+    kept = year.isNotNull()
+    if first_year is not None:
+        kept = kept & (year >= first_year)
+    if last_year is not None:
+        kept = kept & (year <= last_year)
+    return requests.where(kept)
+
+
 def count_by_date_part(requests: DataFrame, part: str, count_name: str) -> DataFrame:
     """Rows per value of a date part, over rows whose created date parses, all years pooled."""
     return (with_date_parts(requests.select("created_date")).where(F.col("created").isNotNull())
@@ -106,18 +119,17 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
     return top.select(rank.alias("rank"), column, "count", F.lit(share).cast("double").alias("null_share"))
 
 
-def first_stored_key(scan: DataFrame, key: str = "unique_key") -> DataFrame:
-    """The key of the first stored row (first file in path order, first row in it), as one row."""
+def first_stored_key(scan: DataFrame, key: str = "unique_key") -> str | None:
+    """The key of the first stored row: first file in path order, first row in it."""
     first = scan.where(F.col("_metadata.row_index") == 0).select(
         F.struct(F.col("_metadata.file_path").alias("f"), F.col(key).alias("k")).alias("s"))
-    return first.agg(F.min("s").alias("s")).select(F.col("s.k").alias(key)).where(F.col(key).isNotNull())
+    found = first.agg(F.min("s").alias("s")).first()["s"]
+    return found["k"] if found else None
 
 
-def lookup_by_key(df: DataFrame, keys: DataFrame | str, key: str = "unique_key") -> DataFrame:
-    """Every row whose key equals one of ``keys`` (a value or a one-column DataFrame)."""
-    if isinstance(keys, str):
-        return df.where(F.col(key) == keys)
-    return df.join(F.broadcast(keys.select(key).distinct()), key, "left_semi")
+def lookup_by_key(df: DataFrame, value: str | None, key: str = "unique_key") -> DataFrame:
+    """Every row whose key equals ``value``; a plain filter, which the scan can use to skip data."""
+    return df.where(F.col(key) == F.lit(value))
 
 
 def exact_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
@@ -150,11 +162,3 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 
 def table_shape(df: DataFrame) -> tuple[int, int]:
     return df.count(), len(df.columns)
-
-
-def range_of(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.min(column).alias("min"), F.max(column).alias("max"))
-
-
-def keep_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`") for c in columns])

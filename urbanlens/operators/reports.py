@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.functions import celltypes as ct
-from urbanlens.operators.profile import dominant_types
 
 
 def base_type_frequency(profile: DataFrame) -> DataFrame:
@@ -52,21 +51,34 @@ def most_common_value(profile: DataFrame) -> DataFrame:
         "column_name", F.col("w.v").alias("value"), (-F.col("w.neg")).alias("count"))
 
 
-def quality_scorecard(profile: DataFrame) -> DataFrame:
-    """Per column: cells, NULL share, dominant type, valid and invalid shares, distinct values."""
-    n = F.count(F.lit(1))
-    stats = profile.groupBy("column_name").agg(
-        n.alias("cells"),
-        (F.count_if(F.col("value").isNull()) / n).alias("null_share"),
-        (F.count_if(F.col("is_valid") == "valid") / n).alias("valid_share"),
-        (F.count_if(F.col("is_valid") == "invalid") / n).alias("invalid_share"),
-    )
-    distinct = (profile.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
+def validity_totals(counts: DataFrame) -> DataFrame:
+    """``validity_statistics`` from the counts of ``profile.verdict_counts``."""
+    def cells(verdict: str) -> Column:
+        return F.sum(F.when(F.col("is_valid") == verdict, F.col("cells")).otherwise(0))
+
+    return counts.groupBy("column_name", "semantic_type").agg(
+        cells("valid").alias("count_valid_semantic"), cells("invalid").alias("count_invalid_semantic"),
+        cells("n/a").alias("count_NA_semantic"))
+
+
+def quality_scorecard(counts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per column: cells, NULL share, dominant type, valid and invalid shares, distinct values.
+
+    ``counts`` are those of ``profile.verdict_counts`` over ``cells``, which are read for the distinct values.
+    """
+    def share(part: Column) -> Column:
+        return F.sum(part) / F.sum("cells")
+
+    def judged(verdict: str) -> Column:
+        return F.when(F.col("is_valid") == verdict, F.col("cells")).otherwise(0)
+
+    stats = counts.groupBy("column_name").agg(
+        F.sum("cells").alias("cells"), share(F.col("nulls")).alias("null_share"),
+        F.first("dominant_base_type").alias("dominant_base_type"),
+        share(judged("valid")).alias("valid_share"), share(judged("invalid")).alias("invalid_share"))
+    distinct = (cells.where(F.col("value").isNotNull()).select("column_name", "value").distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values")))
-    dominant = dominant_types(profile).select("column_name", "dominant_base_type")
-    return (stats.join(dominant, "column_name").join(distinct, "column_name", "left")
-            .select("column_name", "cells", "null_share", "dominant_base_type", "valid_share", "invalid_share",
-                    F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values")))
+    return stats.join(distinct, "column_name", "left").withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0).cast("long")))
 
 
 Report = Callable[[DataFrame], DataFrame]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.functions.celltypes import parse_datetime
@@ -103,6 +103,36 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.explode("pairs").alias("p")).select("p.*")
 
 
+def paired_correlation(pairs: DataFrame, study: str) -> DataFrame:
+    """Pearson and Spearman correlation of ``x`` and ``y`` in one row, over rows where both are present.
+
+    Equal values share the mean of their ranks. A constant side or fewer than two rows give NULL.
+    Ranking sorts all pairs in one task, so pass aggregated rows, such as one per ZIP code or year.
+    """
+    def mean_rank(c: str) -> F.Column:
+        return F.rank().over(Window.orderBy(c)) + (F.count(F.lit(1)).over(Window.partitionBy(c)) - 1) / 2.0
+
+    def correlation(a: str, b: str) -> F.Column:
+        spread = F.nullif(F.stddev_pop(a) * F.stddev_pop(b), F.lit(0.0))
+        varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_pop(a, b), spread))))
+
+    both = pairs.select(F.col("x").cast("double"), F.col("y").cast("double")).where("x is not null and y is not null")
+    ranked = both.select("x", "y", mean_rank("x").alias("rx"), mean_rank("y").alias("ry"))
+    return ranked.agg(F.count(F.lit(1)).alias("pairs"), correlation("x", "y").alias("pearson"),
+                      correlation("rx", "ry").alias("spearman")).select(F.lit(study).alias("study"), "*")
+
+
+def rank_by_measure(values: DataFrame, measure: str, descending: bool = True) -> DataFrame:
+    """Rank ZIP codes (zip, value): ``(measure, zip, value, rank)``, NULLs last, ties by code.
+
+    The window holds one row per ZIP code, a set bounded by the five-digit code space.
+    """
+    value = F.desc_nulls_last("value") if descending else F.asc_nulls_last("value")
+    return values.select(F.lit(measure).alias("measure"), "zip", F.col("value").cast("double").alias("value"),
+                         F.row_number().over(Window.orderBy(value, F.asc("zip"))).alias("rank"))
+
+
 # --- per-ZIP and per-borough rates ----------------------------------------------------------
 
 def heat_complaints_any_case(requests: DataFrame) -> DataFrame:

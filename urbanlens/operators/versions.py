@@ -46,12 +46,6 @@ def upsert(table: DataFrame, *extracts: DataFrame, key: str = "unique_key") -> D
     return newest_versions(reduce(lambda a, b: a.unionByName(b), [table, *extracts]), key)
 
 
-def same_columns(a: DataFrame, b: DataFrame) -> None:
-    """Raise unless both tables have the same column names in the same order."""
-    if a.columns != b.columns:
-        raise ValueError(f"column lists differ: {a.columns} vs {b.columns}")
-
-
 def with_reasons(requests: DataFrame, zip_set: DataFrame) -> DataFrame:
     """Add ``reasons``: the reason codes of a row, in ``REASONS`` order (empty when it is good)."""
     zips = broadcast_if_small(zip_set.select(F.col("zip").cast("bigint").alias("_zip")))
@@ -75,12 +69,6 @@ def with_reasons(requests: DataFrame, zip_set: DataFrame) -> DataFrame:
     return keyed.withColumn("reasons", reasons).drop("_zip")
 
 
-def split_valid(requests: DataFrame, zip_set: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean rows, quarantined rows with reasons)``; the same rows split by having a reason."""
-    judged = with_reasons(requests, zip_set)
-    return (judged.where(F.size("reasons") == 0).drop("reasons"), judged.where(F.size("reasons") > 0))
-
-
 def stream_reasons(requests: DataFrame) -> F.Column:
     """Reasons used when ingesting a stream: only a bad key or a bad created date."""
     created = ct.parse_datetime("created_date")
@@ -90,5 +78,4 @@ def stream_reasons(requests: DataFrame) -> F.Column:
     return F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in checks]))
 
 
-__all__ = ["REASONS", "REQUEST_COLUMNS", "newest_versions", "upsert", "same_columns", "with_reasons",
-           "split_valid", "stream_reasons"]
+__all__ = ["REASONS", "REQUEST_COLUMNS", "newest_versions", "upsert", "with_reasons", "stream_reasons"]

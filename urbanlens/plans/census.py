@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from urbanlens.operators import census as K
 from urbanlens.operators import studies
 from urbanlens.plans import inputs
+from urbanlens.plans.linkage import heating_rate_rows
 from urbanlens.sources.census import parse_bodies
 from urbanlens.sources.tables import TableLayout, read_table
 
@@ -71,3 +75,31 @@ def monthly_noise_per_capita(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_heat_by_borough(spark: SparkSession, root: str) -> DataFrame:
     return studies.monthly_heat_by_borough(inputs.requests(spark, root), inputs.gazetteer(spark, root))
+
+
+def rank_zips_by_measure(spark: SparkSession, root: str) -> DataFrame:
+    """ZIP codes ranked by each study measure: poorest, youngest and most complaining first."""
+    noise = noise_by_zip_age(spark, root).withColumn("adults", F.col("millennial") + F.col("gen_x") + F.col("baby_boomers"))
+    per_adult = noise.groupBy("zip").agg(
+        F.try_divide(F.sum("complaints"), F.nullif(F.max("adults"), F.lit(0.0))).alias("value"))
+    ranked = [
+        studies.rank_by_measure(zips_by_income(spark, root).select("zip", F.col("income").alias("value")), "income", descending=False),
+        studies.rank_by_measure(age_cohorts(spark, root).select("zip", F.col("percent_millennial").alias("value")), "percent_millennial"),
+        studies.rank_by_measure(heat_income_by_zip(spark, root).select("zip", F.col("normalized").alias("value")), "heat_per_resident"),
+        studies.rank_by_measure(per_adult, "noise_per_adult"),
+    ]
+    return reduce(DataFrame.unionByName, ranked)
+
+
+def study_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How complaints go with income, age mix, population and building age: one row per study."""
+    noise = noise_by_zip_age(spark, root)
+    heat, rates = heat_income_by_zip(spark, root), heating_rate_rows(spark, root)
+    totals = age_cohorts(spark, root).select("zip", "total")
+    studied = {
+        "heat_income": heat.select(F.col("income").alias("x"), F.col("normalized").alias("y")),
+        "noise_age": noise.select(F.col("percent_millennial").alias("x"), F.col("normalized").alias("y")),
+        "noise_population": noise.join(totals, "zip").select(F.col("total").alias("x"), F.col("complaints").alias("y")),
+        "heat_building_age": rates.select(F.col("year_built").alias("x"), F.col("complaints_per_building").alias("y")),
+    }
+    return reduce(DataFrame.unionByName, [studies.paired_correlation(p, name) for name, p in studied.items()])

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from urbanlens.functions.celltypes import finite_number
 from urbanlens.operators import explore as X
 from urbanlens.operators import linkage
+from urbanlens.operators.cells import with_row_index
+from urbanlens.operators.dependencies import column_dependencies as dependencies
 from urbanlens.operators.studies import noise_complaints
 from urbanlens.plans import inputs
 from urbanlens.sources.tables import TableLayout, read_extract
@@ -16,6 +18,12 @@ from urbanlens.sources.tables import TableLayout, read_extract
 SAMPLE_SIZE = 50_000
 SAMPLE_SEED = 42
 
+# Columns whose values should agree with each other within a record.
+RELATED_COLUMNS = [
+    "agency", "agency_name", "complaint_type", "descriptor", "location_type", "incident_zip", "city",
+    "community_board", "borough", "park_borough",
+]
+
 
 def request_date_parts(spark: SparkSession, root: str) -> DataFrame:
     parts = X.with_date_parts(inputs.requests(spark, root).select("unique_key", "created_date"))
@@ -90,8 +98,22 @@ def filter_noise_complaints(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_request_by_key(spark: SparkSession, root: str) -> DataFrame:
     scan = read_extract(spark, TableLayout(root).requests)
-    return X.lookup_by_key(inputs.requests(spark, root), X.first_stored_key(scan))
+    return X.lookup_by_key(scan, X.first_stored_key(scan))
 
 
 def sample_requests(spark: SparkSession, root: str) -> DataFrame:
     return X.exact_sample(inputs.requests(spark, root), SAMPLE_SIZE, SAMPLE_SEED)
+
+
+def requests_in_years(spark: SparkSession, root: str, first_year: int | None = 2009, last_year: int | None = 2009) -> DataFrame:
+    """Requests of both extracts created in a range of years, with their ``position`` in stored order."""
+    t = TableLayout(root)
+    earlier, later = (with_row_index(read_extract(spark, p), "position") for p in (t.requests_2009, t.requests))
+    after = read_extract(spark, t.requests_2009).count()
+    later = later.withColumn("position", F.col("position") + after)
+    return X.in_years(earlier.unionByName(later), first_year, last_year)
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """How nearly each column of a request fixes the others, to find inconsistent records."""
+    return dependencies(inputs.requests(spark, root), RELATED_COLUMNS)

@@ -82,18 +82,20 @@ def merge_request_versions(spark: SparkSession, root: str) -> DataFrame:
 QUARANTINE_COLUMNS = ["id", "unique_key", "reasons"]
 
 
-def quarantine_job(spark: SparkSession, extract_path: str, postal_codes_path: str,
-                   clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write rows without a reason to ``clean_path`` and rows with reasons to ``quarantine_path``."""
-    indexed = C.spread(C.with_row_index(read_extract(spark, extract_path)))
+def quarantine_job(spark: SparkSession, extract_path: str, postal_codes_path: str, output_path: str) -> DataFrame:
+    """Judge every row once and write it, with its reasons, to one of two folders of ``output_path``.
+
+    Rows without a reason go to ``verdict=clean``, the others to ``verdict=quarantined``.
+    """
+    scan = read_extract(spark, extract_path)
     zips = lookups.postal_code_set(read_table(spark, postal_codes_path))
-    judged = V.with_reasons(indexed, zips)
-    judged.where(F.size("reasons") == 0).drop("reasons").write.parquet(clean_path)
-    judged.where(F.size("reasons") > 0).write.parquet(quarantine_path)
-    return spark.read.parquet(quarantine_path).select(*QUARANTINE_COLUMNS)
+    judged = V.with_reasons(C.spread(C.with_row_index(scan), scan=scan), zips)
+    judged = judged.withColumn("verdict", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
+    judged.write.partitionBy("verdict").parquet(output_path)
+    written = spark.read.schema(judged.schema).parquet(output_path)
+    return written.where(F.col("verdict") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_invalid_requests(spark: SparkSession, root: str) -> DataFrame:
     t = TableLayout(root)
-    return quarantine_job(spark, t.requests, t.postal_codes, fresh_path(spark, "clean_requests"),
-                          fresh_path(spark, "quarantined_requests"))
+    return quarantine_job(spark, t.requests, t.postal_codes, fresh_path(spark, "judged_requests"))

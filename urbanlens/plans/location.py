@@ -23,7 +23,8 @@ def valid_coordinate(c: str) -> F.Column:
 def borough_from_location(spark: SparkSession, root: str) -> DataFrame:
     """Predict boroughs for held-out labelled rows (keys ending in 0) and for unspecified ones."""
     ensure_checkpoint_dir(spark)
-    rows = C.spread(C.with_row_index(read_extract(spark, TableLayout(root).requests)))
+    scan = read_extract(spark, TableLayout(root).requests)
+    rows = C.spread(C.with_row_index(scan), scan=scan)
     # The located rows are a narrow table read several times; it is checkpointed once.
     located = rows.where(valid_coordinate("latitude") & valid_coordinate("longitude")).select(
         "id", "unique_key", "borough",

@@ -101,27 +101,23 @@ def melt_cells(spark: SparkSession, root: str) -> DataFrame:
 # --- the full profile ------------------------------------------------------------------------
 
 def build_profile(extract: DataFrame, zip_set: DataFrame, columns: Sequence[str] | str = C.ALL_COLUMNS,
-                  rules: Sequence[R.Rule] | None = None, with_ids: bool = True) -> DataFrame:
-    """The cell profile of the requested columns of a freshly read extract.
-
-    Reports that only count cells pass ``with_ids=False``: the ids are then NULL, which saves the
-    pass that numbers the rows.
-    """
-    if with_ids:
-        indexed = C.spread(C.with_row_index(extract))
-    else:
-        indexed = C.spread(extract).select(F.lit(None).cast("bigint").alias("id"), "*")
+                  rules: Sequence[R.Rule] | None = None) -> DataFrame:
+    """The cell profile of the requested columns of a freshly read extract."""
+    indexed = C.spread(C.with_row_index(extract), scan=extract)
     chosen = C.select_requested(indexed.drop("id"), columns).columns
     cells = C.melt(indexed.select("id", *[F.col(f"`{c}`") for c in chosen]), id_cols=("id",), columns=chosen)
     return P.profile_cells(cells, zip_set, rules)
 
 
-def write_profile(profile: DataFrame, path: str) -> None:
+def write_profile(profile: DataFrame, path: str, files_per_column: int = 8) -> None:
     """Write the profile as headered CSV in one folder per column (``column=<name>``).
 
-    The files keep all six columns, header ``id,column_name,value,base_type,semantic_type,is_valid``.
+    The files keep all six columns, header ``id,column_name,value,base_type,semantic_type,is_valid``. A
+    column's cells are dealt to at most ``files_per_column`` tasks; give larger extracts more.
     """
-    csv_io.write_csv(profile.withColumn("column", F.col("column_name")), path, partition_by=["column"])
+    part = F.pmod(F.xxhash64("id"), F.lit(files_per_column))
+    dealt = profile.withColumn("column", F.col("column_name")).repartition("column", part)
+    csv_io.write_csv(dealt, path, partition_by=["column"])
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
@@ -144,29 +140,30 @@ def profile_service_requests(spark: SparkSession, root: str) -> DataFrame:
     return profile_job(spark, t.requests, C.ALL_COLUMNS, t.postal_codes, fresh_path(spark, "profile"))
 
 
-def _profile(spark: SparkSession, root: str, with_ids: bool = False) -> DataFrame:
-    t = TableLayout(root)
-    return build_profile(read_extract(spark, t.requests), inputs.zip_set(spark, root), with_ids=with_ids)
+def _cells(spark: SparkSession, root: str) -> DataFrame:
+    """All cells of the extract, without row ids, for reports that only count them."""
+    return C.melt(inputs.requests(spark, root), id_cols=())
 
 
 def base_type_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return reports.base_type_frequency(_profile(spark, root))
+    return reports.base_type_frequency(P.with_base_type(_cells(spark, root)))
 
 
 def base_type_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return reports.base_type_breakdown(_profile(spark, root))
+    return reports.base_type_breakdown(P.with_base_type(_cells(spark, root)))
 
 
 def validity_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.validity_statistics(_profile(spark, root))
+    return reports.validity_totals(P.verdict_counts(_cells(spark, root), inputs.zip_set(spark, root)))
 
 
 def most_common_value(spark: SparkSession, root: str) -> DataFrame:
-    return reports.most_common_value(_profile(spark, root))
+    return reports.most_common_value(_cells(spark, root))
 
 
 def request_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quality_scorecard(_profile(spark, root))
+    cells = _cells(spark, root)
+    return reports.quality_scorecard(P.verdict_counts(cells, inputs.zip_set(spark, root)), cells)
 
 
 def run_reports_job(spark: SparkSession, profile_path: str, names: Sequence[str], output_root: str) -> DataFrame:
@@ -185,5 +182,5 @@ def run_reports_job(spark: SparkSession, profile_path: str, names: Sequence[str]
 
 def run_profile_reports(spark: SparkSession, root: str) -> DataFrame:
     profile_path = fresh_path(spark, "profile")
-    write_profile(_profile(spark, root, with_ids=True), profile_path)
+    write_profile(build_profile(read_extract(spark, TableLayout(root).requests), inputs.zip_set(spark, root)), profile_path)
     return run_reports_job(spark, profile_path, list(reports.REPORTS), fresh_path(spark, "reports"))

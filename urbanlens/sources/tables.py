@@ -12,12 +12,17 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from urbanlens.schema import BUILDING_SCHEMA
+from urbanlens.schema import BUILDING_SCHEMA, REQUEST_COLUMNS
 from urbanlens.sources import csv as csv_io
 
 
+# Headers of the hotline's export that name a column differently than the request table does.
+EXPORT_NAMES = {"x_coordinate_state_plane": "x_coordinate", "y_coordinate_state_plane": "y_coordinate"}
+
+
 @dataclass(frozen=True)
 class TableLayout:
     """Paths of the tables below one root folder, as ``<root>/<table>.parquet``."""
@@ -82,6 +87,24 @@ def read_extract(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return scan.select(*[scan[f"`{c}`"].cast("string").alias(n) for c, n in zip(stored, names)])
 
 
+def require_columns(found: Sequence[str], required: Sequence[str] = REQUEST_COLUMNS) -> None:
+    """Raise an error that names the ``required`` columns which ``found`` lacks."""
+    if missing := [c for c in required if c not in found]:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+
+
+def import_export(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """The hotline's own export as a request table: its 32 columns first, then any others it has.
+
+    Columns are matched by header, in any order; empty text becomes NULL.
+    """
+    rows = read_extract(spark, path)
+    rows = rows.withColumnsRenamed({old: new for old, new in EXPORT_NAMES.items() if new not in rows.columns})
+    require_columns(rows.columns)
+    ordered = REQUEST_COLUMNS + [c for c in rows.columns if c not in REQUEST_COLUMNS]
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in ordered])
+
+
 def stored_columns(spark: SparkSession, path: str | Sequence[str]) -> list[str]:
     """The column names as the files themselves declare them (Parquet footer or CSV header)."""
     paths = [path] if isinstance(path, str) else list(path)
