@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer, including after a stop and a restart."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from urbanlens.functions import celltypes as ct
@@ -36,7 +37,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, chunks, tmp_path):
     _deliver(spark, staged, incoming, 0)
     _deliver(spark, staged, incoming, 1)
     S.start_ingest(spark, incoming, paths).awaitTermination()
-    partial = S.request_table(spark, paths).count()
+    partial = S.compact_request_table(spark, paths).count()
     _deliver(spark, staged, incoming, 2)
     _deliver(spark, staged, incoming, 3)
     S.start_ingest(spark, incoming, paths).awaitTermination()
@@ -45,8 +46,16 @@ def test_ingest_resumes_without_loss_or_repeats(spark, chunks, tmp_path):
     assert _same(S.request_table(spark, paths), V.newest_versions(good))
     quarantined = spark.read.parquet(paths.quarantine).count()
     assert quarantined == src.count() - good.count()
-    compacted = S.compact_request_table(spark, paths, str(tmp_path / "compacted"))
-    assert _same(compacted, S.request_table(spark, paths))
+    assert _same(S.compact_request_table(spark, paths), V.newest_versions(good))
+
+
+def test_a_file_without_all_columns_is_refused(spark, chunks, tmp_path):
+    src, _, incoming = chunks
+    paths = S.StreamPaths(str(tmp_path / "refused"))
+    src.limit(5).withColumnRenamed("status", "state").write.parquet(incoming)
+    with pytest.raises(StreamingQueryException, match="missing columns: status"):
+        S.start_ingest(spark, incoming, paths).awaitTermination()
+    assert S.request_table(spark, paths).count() == 0
 
 
 def test_daily_counts_and_base_types_resume(spark, chunks, tmp_path):

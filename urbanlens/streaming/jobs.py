@@ -10,19 +10,22 @@ changes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanlens.functions import celltypes as ct
 from urbanlens.operators import linkage, studies, versions
 from urbanlens.operators.cells import melt
 from urbanlens.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
-
+from urbanlens.sources.tables import require_columns
 
 # Enough files to keep a cluster's cores busy in every batch; start functions take another number.
 FILES_PER_BATCH = 1000
@@ -46,8 +49,13 @@ class StreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.root}/snapshots"
+
 
-def read_request_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_request_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Request files under ``source`` (a folder or glob) as a stream, oldest first, schema enforced."""
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
@@ -69,10 +77,29 @@ def _run(stream: DataFrame, paths: StreamPaths, handle: Callable[[DataFrame, int
 
 def _batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every batch folder below ``folder`` with its ``batch`` id; empty before the first batch."""
+    schema = f"{schema}, batch bigint"
     try:
-        return spark.read.parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch bigint")
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def check_files(spark: SparkSession, files: Iterable[str], fmt: str = "parquet") -> None:
+    """Raise an error that names the file and its missing columns unless every file has all of them.
+
+    Only footers or header lines are read, several files at a time.
+    """
+    def check(path: str) -> None:
+        found = spark.read.format(fmt).option("header", "true").load(path).columns
+        try:
+            require_columns(found)
+        except ValueError as e:
+            raise ValueError(f"{path}: {e}") from None
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, files))
 
 
 # --- ingestion with quarantine and upsert ----------------------------------------------------
@@ -83,31 +110,57 @@ def start_ingest(spark: SparkSession, source: str, paths: StreamPaths, fmt: str
 
     Each batch writes its quarantined rows with their reasons, and the newest version of each key
     within the batch as that batch's upsert. Because the newest-version rule is an associative,
-    idempotent maximum, the request table equals the newest version over all upserts.
+    idempotent maximum, the request table equals the newest version over all upserts. A file without
+    all 32 columns stops the stream before any of its batch is written.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.withColumn("reasons", versions.stream_reasons(batch))
-        _write_batch(judged.where(F.size("reasons") > 0), paths.quarantine, batch_id)
-        good = judged.where(F.size("reasons") == 0).drop("reasons")
-        _write_batch(versions.newest_versions(good), paths.output, batch_id)
+        batch = batch.persist()  # read for its files, then for both outputs
+        try:
+            files = batch.select("_file").distinct().collect()  # files_per_batch at most
+            check_files(batch.sparkSession, [unquote(r["_file"]) for r in files], fmt)
+            rows = batch.drop("_file")
+            judged = rows.withColumn("reasons", versions.stream_reasons(rows))
+            _write_batch(judged.where(F.size("reasons") > 0), paths.quarantine, batch_id)
+            good = judged.where(F.size("reasons") == 0).drop("reasons")
+            _write_batch(versions.newest_versions(good), paths.output, batch_id)
+        finally:
+            batch.unpersist()
 
-    return _run(read_request_stream(spark, source, fmt, files_per_batch), paths, handle, once=once)
+    stream = read_request_stream(spark, source, fmt, files_per_batch)
+    return _run(stream.select("*", F.col("_metadata.file_path").alias("_file")), paths, handle, once=once)
+
+
+_REQUEST_DDL = ", ".join(f"{c} string" for c in REQUEST_COLUMNS)
+
+
+def _last_snapshot(spark: SparkSession, paths: StreamPaths) -> tuple[str | None, int]:
+    """The folder of the newest finished snapshot and the last batch that it holds."""
+    done = _batches(spark, f"{paths.snapshots}/finished", "folder string")
+    last = done.agg(F.max(F.struct("batch", "folder")).alias("s")).first()["s"]
+    return (last["folder"], last["batch"]) if last else (None, -1)
 
 
 def request_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The request table after the batches written so far: one newest row per key."""
-    cols = ", ".join(f"{c} string" for c in REQUEST_COLUMNS)
-    upserts = _batches(spark, paths.output, cols).select(*REQUEST_COLUMNS)
-    return versions.newest_versions(upserts)
+    folder, upto = _last_snapshot(spark, paths)
+    rows = _batches(spark, paths.output, _REQUEST_DDL).where(F.col("batch") > upto).select(*REQUEST_COLUMNS)
+    if folder:
+        rows = rows.unionByName(spark.read.schema(REQUEST_SCHEMA).parquet(folder))
+    return versions.newest_versions(rows)
 
 
-def compact_request_table(spark: SparkSession, paths: StreamPaths, output_path: str) -> DataFrame:
-    """Write the current request table once as Parquet, so readers need not merge every batch.
+def compact_request_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Write the current request table as a snapshot, from which later reads and compactions start.
 
-    The batch folders stay as they are; a later compaction starts again from all of them.
+    A snapshot counts once it is listed as finished, so an interrupted one is never read. Run this
+    while no batch is being written.
     """
-    request_table(spark, paths).write.parquet(output_path)
-    return spark.read.parquet(output_path)
+    last = _batches(spark, paths.output, _REQUEST_DDL).agg(F.max("batch")).first()[0]
+    if last is not None and last > _last_snapshot(spark, paths)[1]:
+        folder = f"{paths.snapshots}/{uuid4().hex}"
+        request_table(spark, paths).write.parquet(folder)
+        _write_batch(spark.createDataFrame([(folder,)], "folder string"), f"{paths.snapshots}/finished", last)
+    return request_table(spark, paths)
 
 
 # --- running counts ---------------------------------------------------------------------------
@@ -163,7 +216,8 @@ def prepare_static_tables(lots: DataFrame, gazetteer: DataFrame, folder: str) ->
 
 
 def start_heating_by_building_age(spark: SparkSession, source: str, static_folder: str,
-                                  paths: StreamPaths, fmt: str = "parquet", once: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+                                  paths: StreamPaths, fmt: str = "parquet", once: bool = True,
+                                  files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Per batch, count heat complaints per address and add them to the years of the lots there.
 
     The gazetteer and the register were written once by ``prepare_static_tables`` and are read
