@@ -56,19 +56,19 @@ def value_share(df: DataFrame, column: str) -> DataFrame:
 def crosstab(df: DataFrame, row_col: str, col_col: str, count_name: str = "count") -> DataFrame:
     """Counts for every pair of a distinct ``row_col`` and a distinct ``col_col`` value, zeros included.
 
-    Rows with a NULL in either column are dropped. The pivot reads the distinct column values once
-    (Spark caps them at ``spark.sql.pivotMaxValues``), fills absent pairs with 0 and melts back.
+    Rows with a NULL in either column are dropped. ``row_col`` is the column with few values, such as
+    inferred boroughs: they become the pivot's columns (Spark caps them at
+    ``spark.sql.pivotMaxValues``), while ``col_col`` may hold any number of recorded texts.
     """
     kept = df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
-    values = [r[0] for r in kept.select(col_col).distinct().orderBy(col_col).collect()]
+    values = [r[0] for r in kept.select(row_col).distinct().orderBy(row_col).collect()]
     if not values:
         return kept.select(row_col, col_col, F.lit(0).cast("bigint").alias(count_name)).limit(0)
-    wide = kept.groupBy(row_col).pivot(col_col, values).agg(F.count(F.lit(1))).fillna(0)
     labels = [f"_v{i}" for i in range(len(values))]
-    wide = wide.toDF(row_col, *labels)
+    wide = kept.groupBy(col_col).pivot(row_col, values).agg(F.count(F.lit(1)))
     name_of = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(labels[i]), F.lit(v))])
-    long = wide.unpivot([row_col], labels, "_label", count_name)
-    return long.select(row_col, name_of[F.col("_label")].alias(col_col), F.col(count_name).cast("bigint"))
+    long = wide.toDF(col_col, *labels).unpivot([col_col], labels, "_label", count_name)
+    return long.select(name_of[F.col("_label")].alias(row_col), col_col, F.coalesce(count_name, F.lit(0)).cast("bigint").alias(count_name))
 
 
 def non_null_counts(df: DataFrame, key: str) -> DataFrame:
