@@ -88,7 +88,8 @@ def test_profile_round_trips_through_csv(spark, sf0001, tmp_path):
 
 
 def test_profile_plan_runs_no_python(spark, sf0001):
-    prof = profiling._profile(spark, sf0001)
+    extract = read_extract(spark, TableLayout(sf0001).requests)
+    prof = profiling.build_profile(extract, profiling.inputs.zip_set(spark, sf0001))
     plan = prof._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
