@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 import re
 from collections import Counter
 
@@ -131,6 +132,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert found[500] == found[501] < toxicity.THRESHOLD
 
 
+def test_toxic_words_that_ordinary_texts_hold_now_and_then():
+    # An invented insult: ten times in toxic texts, once in every third ordinary one.
+    def text(n: int) -> str:
+        times = 10 if n % 4 == 0 else int(n % 4 == 1)
+        passages = random.Random(n).choices(range(50), k=10)
+        return " ".join(f"{words(p, 15)} {'snotwaggle' if k < times else ''}" for k, p in enumerate(passages))
+
+    model = toxicity.fit_toxicity([(text(n), int(n % 4 == 0)) for n in range(300)])
+    assert all((model.score(text(n)) >= toxicity.THRESHOLD) == (n % 4 == 0) for n in range(300, 400))
+
+
 def test_pieces_equal_the_library_and_cover_the_text(spark):
     library = SentencePieceProcessor(model_file=pieces.default_model())
     rows = odd_rows() + [(40, "  two  spaces ▁ "), (41, "日本語 \t<s> 😀"), (42, " ")]

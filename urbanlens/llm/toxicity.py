@@ -2,16 +2,17 @@
 
 Two zstandard dictionaries are made from labelled documents: one of ordinary text, and one that has
 toxic text in front of the same. A window of ordinary text compresses alike with both, one with toxic
-words gets shorter with the second. A small logistic model, fitted on labelled documents that the
-dictionaries haven't seen, turns a document's window gains into a score.
+words gets shorter with the second. Where toxic words are made of common syllables, the gain is lost in
+the noise of short windows, so words that begin like the dictionary's are counted too. A small logistic
+model, fitted on labelled documents that the dictionaries haven't seen, turns both into a score.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -57,18 +58,28 @@ def _compressors(toxic: bytes, ordinary: bytes):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The text of both dictionaries, and the weights of the window figures, the last one constant."""
+    """The text of both dictionaries, how toxic words begin, and the weights of the figures, the last one constant."""
 
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, ...] = ()
+    telling: tuple[bytes, ...]
+    weights: tuple[float, ...] = (0.0,) * 7
 
     def figures(self, text: str | None) -> list[float]:
-        """Mean and largest gain over the windows, and how many windows gain clearly, as share and number."""
+        """Mean and largest gain over the windows, and how many windows gain clearly, as share and number.
+
+        Then the words that begin like toxic ones, as share and number.
+        """
         with_toxic, without = _compressors(self.toxic, self.ordinary)
         gains = np.array([len(without(w)) - len(with_toxic(w)) for w in windows(text)], float)
         clear = np.count_nonzero(gains >= CLEAR_GAIN)
-        return [gains.mean(), min(gains.max(), 12) / 4, 10 * clear / len(gains), np.log1p(clear), 1.0]
+        words = (text or "").lower().encode().split()
+        heads = {w[:4] for w in self.telling}  # few words get past them
+        telling = sum(w.startswith(self.telling) for w in words if w[:4] in heads)
+        return [
+            gains.mean(), min(gains.max(), 12) / 4, 10 * clear / len(gains), np.log1p(clear),
+            min(10 * telling / max(1, len(words)), 1), np.log1p(telling), 1.0,
+        ]
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.figures(text), self.weights), -30, 30))))
@@ -85,26 +96,34 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int
     return w
 
 
-def _beginnings(text: str) -> set[bytes]:
-    """Beginnings of 4 to 12 bytes of the text's words, each with the space before it."""
-    words = set(text.lower().encode().split())
-    return {b" " + w[:n] for w in words for n in range(4, min(len(w), 12) + 1)}
+def _beginnings(words: Iterable[bytes]) -> Iterator[bytes]:
+    """Beginnings of 4 to 12 bytes of the words, each with the space before it."""
+    return (b" " + w[:n] for w in words for n in range(4, min(len(w), 12) + 1))
+
+
+def _occurrences(texts: list[str], wanted: set[bytes]) -> tuple[Counter, int]:
+    """How many words of the texts have each wanted beginning, and how many words there are."""
+    found, total = Counter(), 0
+    for text in texts:
+        words = text.lower().encode().split()
+        found.update(w for w in _beginnings(words) if w in wanted)
+        total += len(words)
+    return found, total
 
 
 def _telling_words(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Word beginnings that several toxic texts hold and ordinary ones hardly ever.
+    """Word beginnings that several toxic texts hold, and far more often per word than ordinary ones.
 
-    A beginning is left out where a longer one is about as frequent.
+    Long ordinary texts hold most beginnings once by chance, so how many texts hold one says little. A
+    beginning is left out where a longer one is about as frequent.
     """
-    seen, other = Counter(), Counter()
+    holders = Counter()
     for text in toxic:
-        seen.update(_beginnings(text))
+        holders.update(set(_beginnings(set(text.lower().encode().split()))))
     least = max(3, len(toxic) // 50)
-    frequent = {w for w, n in seen.items() if n >= least}
-    for text in ordinary:
-        other.update(frequent & _beginnings(text))
-    ratio = len(ordinary) / max(1, len(toxic))
-    telling = {w for w in frequent if 20 * other[w] < seen[w] * ratio}
+    frequent = {w for w, n in holders.items() if n >= least}
+    (seen, toxic_words), (other, ordinary_words) = _occurrences(toxic, frequent), _occurrences(ordinary, frequent)
+    telling = {w for w in frequent if 20 * other[w] * toxic_words < seen[w] * ordinary_words}
     inner = {w[:n] for w in telling for n in range(5, len(w)) if 5 * seen[w] >= 4 * seen[w[:n]]}
     return sorted(telling - inner)
 
@@ -120,14 +139,15 @@ def fit_toxicity(texts: list[tuple[str, int]]) -> ToxicityModel:
     ordinary = [t for t, label in for_words if not label]
     common = [w for t in ordinary for w in windows(t)]
     step = max(1, len(common) * WINDOW_BYTES // ORDINARY_BYTES)
+    telling = _telling_words(toxic, ordinary)
     draft = ToxicityModel(
-        b"".join(_telling_words(toxic, ordinary))[-TOXIC_BYTES:] + b" ", b"".join(common[::step])[-ORDINARY_BYTES:] + b" "
+        b"".join(telling)[-TOXIC_BYTES:] + b" ", b"".join(common[::step])[-ORDINARY_BYTES:] + b" ", tuple(w[1:] for w in telling)
     )
     rest = texts[::3]
     if not rest:
-        return ToxicityModel(draft.toxic, draft.ordinary, (0.0,) * 5)
+        return draft
     weights = _fit_logistic(np.array([draft.figures(t) for t, _ in rest]), np.array([label for _, label in rest], float))
-    return ToxicityModel(draft.toxic, draft.ordinary, tuple(weights.tolist()))
+    return replace(draft, weights=tuple(weights.tolist()))
 
 
 def _shuffled(text: str) -> int:
