@@ -79,6 +79,7 @@ def test_repeated_lines_match_brute_force(spark):
     # A tiny filter suspects nearly every line, which must not change the result.
     for bits in (2**10, 2**20):
         found = lines.drop_repeated_lines(documents(spark), filter_bits=bits)
+        assert set(documents(spark).columns) <= set(found.columns)
         assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in found.collect()) == expected
 
 

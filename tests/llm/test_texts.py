@@ -77,6 +77,14 @@ def test_shards_are_even_and_numbered(spark):
     assert sharding.number_rows(sharding.kd_shards(rows.limit(0), "size", ["source"], 10)).count() == 0
 
 
+def test_few_rows_stay_within_their_shards(spark):
+    for count in (1, 4, 30):
+        rows = documents(spark, odd_rows()[:count]).withColumn("size", F.lit(19))
+        found = sharding.kd_shards(rows, "size", ["source", "doc_id"], count * 19 / 40)
+        assert found.columns == [*(c for c in rows.columns if c != "shard"), "shard"]
+        assert found.count() == rows.count() and found.where("shard not between 0 and 39").count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://a/\r\nx", "same"), (1, "http://b", "same"), (1, "http://b", "same"), (2, None, None), (None, "u", "é" * 70000), (None, "v", "same")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -152,6 +160,19 @@ def test_pieces_equal_the_library_and_cover_the_text(spark):
         assert b"".join(data[a:b] for a, b in zip(r.starts, r.ends)) == data
 
 
+def test_pieces_of_texts_with_stray_spaces_and_rare_characters():
+    with open(pieces.default_model(), "rb") as f:
+        model = f.read()
+    rng, shared = random.Random(4), pieces.Encoder(model)
+    parts = ["here", "three", " ", "  ", "\x00", "\U00013000", "é", "\n", "▁", "over", "jumps ", "\u200b"]
+    texts = ["here \x00 hello ", "\U00013000 over jumps "] + [" ".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(400)]
+    for text in texts:
+        expected = shared.library.encode(text)
+        assert shared.encode(text)[0].tolist() == expected
+    for text in texts[:12]:
+        assert pieces.Encoder(model).encode(text)[0].tolist() == shared.library.encode(text)
+
+
 def test_character_map_follows_the_longest_prefix():
     own = SentencePieceNormalizer(rule_name="nmt_nfkc")
     spec = sentencepiece_model_pb2.ModelProto.FromString(own.serialized_model_proto()).normalizer_spec

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_lines string, key string, ids string"
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, n_lines string, key string, ids string, "
+          "_id string, text_key string, drop string, _copy string, shard string, x string, weight string")
 
 
 def words(seed: int, count: int) -> str:
@@ -27,5 +28,5 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 def documents(spark, rows=None):
     """The rows as a documents table whose extra columns bear names that operators use themselves."""
     rows = odd_rows() if rows is None else rows
-    full = [(i, t, "en" if n % 2 else None, "web", 7, "extra", "extra", "extra") for n, (i, t) in enumerate(rows)]
+    full = [(i, t, "en" if n % 2 else None, "web", 7, *["extra"] * 10) for n, (i, t) in enumerate(rows)]
     return spark.createDataFrame(full, SCHEMA)

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlens.llm.staging import staged
+from urbanlens.llm.staging import free_names, staged
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -185,8 +185,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that share a passage with ``items``."""
+    own_id, text_key = free_names(docs.columns, "id", "text_key")
     bad = find_benchmark_passages(docs, items).where("n_hit > 0").select(
-        F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_key").alias("_text_key")
+        F.coalesce("doc_id", F.lit(NO_ID)).alias(own_id), F.col("text_key").alias(text_key)
     )
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_text_key": F.xxhash64("text")})
-    return keyed.join(bad, ["_id", "_text_key"], "left_anti").drop("_id", "_text_key")
+    keyed = docs.withColumns({own_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), text_key: F.xxhash64("text")})
+    return keyed.join(bad, [own_id, text_key], "left_anti").drop(own_id, text_key)

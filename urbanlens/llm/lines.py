@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from urbanlens.llm.staging import staged
+from urbanlens.llm.staging import free_names, staged
 from urbanlens.operators.joins import salted_join
 
 FILTER_BITS = 2**27
@@ -131,11 +131,11 @@ def _suspects(docs: DataFrame, bitmap: np.ndarray, min_chars: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(run, "id long, key string")
 
 
-def _dropper(min_chars: int, names: list[str]):
+def _dropper(min_chars: int, names: list[str], drop_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, dropped = [], [], []
-            for text, drop in zip(batch["text"], batch["_drop"]):
+            for text, drop in zip(batch["text"], batch[drop_col]):
                 text, drop = text.as_py(), {k.encode() for k in drop.as_py() or ()}
                 own = (text or "").encode().split(b"\n")
                 kept = [x for x in own if line_key(x) not in drop] if drop else own
@@ -160,8 +160,10 @@ def drop_repeated_lines(
     other columns stay. A NULL or empty text is one empty line; a NULL text stays NULL. A NULL doc_id
     counts as the smallest.
     """
-    keyed = docs.drop("n_lines", "n_dropped").withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
-    rows = keyed.select(F.col("_id").alias("id"), "text")
+    docs = docs.drop("n_lines", "n_dropped")
+    own_id, drop_col = free_names(docs.columns, "id", "drop")
+    keyed = docs.withColumn(own_id, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    rows = keyed.select(F.col(own_id).alias("id"), "text")
     suspects = staged(_suspects(rows, repeated_filter(rows, min_chars, filter_bits), min_chars), "suspected_lines")
     repeated = (
         suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
@@ -169,8 +171,8 @@ def drop_repeated_lines(
     )
     drops = (
         salted_join(suspects, repeated, ["key"]).where("id < keeper")
-        .groupBy(F.col("id").alias("_id")).agg(F.collect_set("key").alias("_drop"))
+        .groupBy(F.col("id").alias(own_id)).agg(F.collect_set("key").alias(drop_col))
     )
-    kept = [f for f in keyed.schema.fields if f.name != "_id"]
-    schema = StructType([*kept, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
-    return keyed.join(drops, "_id", "left").drop("_id").mapInArrow(_dropper(min_chars, schema.names), schema)
+    schema = StructType([*docs.schema.fields, StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+    joined = keyed.join(drops, own_id, "left").drop(own_id)
+    return joined.mapInArrow(_dropper(min_chars, schema.names, drop_col), schema)

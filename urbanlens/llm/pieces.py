@@ -114,14 +114,16 @@ class Encoder:
         """Keep the ids of ``words``, packed as 32-bit numbers.
 
         Words with one space in front go through the library together, as that is much faster than one
-        by one; their pieces part where one begins with a space.
+        by one; their pieces part where one begins with a space. A space alone would merge with the next
+        word's, so it goes by itself, as do all words should there not be one part for each.
         """
-        usual = [w for w in words if w[0] == SPACE and w.count(SPACE) == 1]
+        usual = [w for w in words if len(w) > 1 and w[0] == SPACE and w.count(SPACE) == 1]
         ids = np.array(self._plain.encode("".join(usual)), np.int32)
         bounds = [*np.flatnonzero(self._begins[ids]).tolist(), len(ids)]
         packed = ids.tobytes()
-        for word, start, end in zip(usual, bounds, bounds[1:]):
-            self._words[word] = packed[4 * start : 4 * end]
+        if len(bounds) == len(usual) + 1:
+            for word, start, end in zip(usual, bounds, bounds[1:]):
+                self._words[word] = packed[4 * start : 4 * end]
         for word in words:
             if word not in self._words:
                 self._words[word] = np.array(self._plain.encode(word), np.int32).tobytes()

@@ -34,7 +34,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
     rows = staged(rows, "document_sizes")
-    target = max(1, (rows.agg(F.sum("size")).first()[0] or 0) // SHARDS)
+    target = (rows.agg(F.sum("size")).first()[0] or SHARDS) / SHARDS
     shards = sharding.kd_shards(rows, "size", ["lang", "source", "doc_id", "size"], target)
     return sharding.number_rows(staged(shards.drop("lang", "source"), "document_shards")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",

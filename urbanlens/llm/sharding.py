@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from urbanlens.llm.staging import staged
@@ -39,8 +40,8 @@ class Node:
     below: list[int] = field(default_factory=list)
 
 
-def coordinates(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Add ``_x``, one long per dimension: the value scaled to its range, then random bits.
+def coordinates(rows: DataFrame, weight: str, dimensions: Sequence[str]) -> DataFrame:
+    """``row`` (the whole row), ``weight`` and ``x``: per dimension the value scaled to its range, then random bits.
 
     Text values are placed by a hash, which keeps equal ones together. NULL counts as the lowest value.
     """
@@ -51,14 +52,17 @@ def coordinates(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     top = 2**VALUE_BITS - 1
 
     def place(name: str) -> Column:
+        value = F.col("row").getField(name)
         if name not in range_of:
-            return F.coalesce(F.crc32(F.col(name).cast("binary")) % (top + 1), F.lit(0))
+            return F.coalesce(F.crc32(value.cast("binary")) % (top + 1), F.lit(0))
         low, high = range_of[name]
-        return F.coalesce(((F.col(name).cast("double") - low) / (high - low or 1.0) * top).cast("long"), F.lit(0))
+        return F.coalesce(((value.cast("double") - low) / (high - low or 1.0) * top).cast("long"), F.lit(0))
 
-    tie = (F.rand(1) * 2**TIE_BITS).cast("long")
-    drawn = rows.withColumn("_tie", tie)
-    return drawn.withColumn("_x", F.array(*[place(d) * 2**TIE_BITS + F.col("_tie") for d in dimensions])).drop("_tie")
+    drawn = rows.select(F.struct(*rows.columns).alias("row"), (F.rand(1) * 2**TIE_BITS).cast("long").alias("tie"))
+    return drawn.select(
+        "row", F.col("row").getField(weight).cast("long").alias("weight"),
+        F.array(*[place(d) * 2**TIE_BITS + F.col("tie") for d in dimensions]).alias("x"),
+    )
 
 
 def _leaf_of(tree: list[Node], points: np.ndarray) -> np.ndarray:
@@ -73,7 +77,7 @@ def _leaf_of(tree: list[Node], points: np.ndarray) -> np.ndarray:
 
 
 def _points(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["_x"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    return batch["x"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
 
 
 def _histograms(rows: DataFrame, tree: list[Node], asked: dict[tuple[int, int], tuple[int, int]]) -> dict:
@@ -81,7 +85,7 @@ def _histograms(rows: DataFrame, tree: list[Node], asked: dict[tuple[int, int],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {key: np.zeros(BINS) for key in asked}
         for batch in batches:
-            points, weights = _points(batch), batch["_weight"].to_numpy()
+            points, weights = _points(batch), batch["weight"].to_numpy()
             leaves = _leaf_of(tree, points)
             for (node, d), (low, high) in asked.items():
                 x = points[:, d]
@@ -91,7 +95,7 @@ def _histograms(rows: DataFrame, tree: list[Node], asked: dict[tuple[int, int],
         columns = list(zip(*flat)) or [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "d", "bin", "bytes"])
 
-    parts = rows.select("_x", "_weight").mapInArrow(run, "node long, d long, bin long, bytes long")
+    parts = rows.select("x", "weight").mapInArrow(run, "node long, d long, bin long, bytes long")
     found = {key: np.zeros(BINS) for key in asked}
     for r in parts.groupBy("node", "d", "bin").agg(F.sum("bytes").alias("bytes")).collect():
         found[r["node"], r["d"]][r["bin"]] = r["bytes"]
@@ -138,28 +142,29 @@ def _cut_level(rows: DataFrame, tree: list[Node], open_nodes: list[int], error:
         tree += [Node(node.leaves // 2, node.low, high), Node(node.leaves - node.leaves // 2, low, node.high)]
 
 
-def kd_shards(rows: DataFrame, weight: str, dimensions: Sequence[str], target: int) -> DataFrame:
+def kd_shards(rows: DataFrame, weight: str, dimensions: Sequence[str], target: float) -> DataFrame:
     """Add ``shard`` to ``rows``, so that every shard's ``weight`` comes close to ``target``.
 
     ``weight`` is a positive long, ``dimensions`` are numbers or strings. Shards are numbered from 0 in
-    the tree's order. Repeated rows may part, and an empty table stays empty. ``rows`` is stored once,
-    so leave wide columns out and join them later.
+    the tree's order; a column of that name is replaced. There are as many as ``target`` goes into the
+    whole weight, rounded, so some stay empty where rows are few. Repeated rows may part, and an empty
+    table stays empty. ``rows`` is stored once, so leave wide columns out and join them later.
     """
     tasks = max(8, rows.count() // ROWS_PER_TASK)
-    points = coordinates(rows, dimensions).withColumn("_weight", F.col(weight).cast("long"))
-    placed = staged(points.repartition(tasks), "shard_points")
-    total = placed.agg(F.sum("_weight")).first()[0] or 0
-    tree = [Node(max(1, round(total / max(1, target))), [0] * len(dimensions), [EXTENT] * len(dimensions))]
+    placed = staged(coordinates(rows, weight, dimensions).repartition(tasks), "shard_points")
+    total = placed.agg(F.sum("weight")).first()[0] or 0
+    tree = [Node(max(1, round(total / target)), [0] * len(dimensions), [EXTENT] * len(dimensions))]
     while open_nodes := [i for i, n in enumerate(tree) if n.leaves > 1 and n.dimension < 0]:
         _cut_level(placed, tree, open_nodes, CUT_ERROR * target)
     number = np.cumsum([n.dimension < 0 for n in tree]) - 1
-    names = [c for c in rows.columns]
-    schema = placed.select(*names).withColumn("shard", F.lit(0)).schema
+    kept = [n for n, name in enumerate(rows.columns) if name.lower() != "shard"]
+    schema = StructType([*(rows.schema.fields[n] for n in kept), StructField("shard", IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shard = number[_leaf_of(tree, _points(batch))] if batch.num_rows else []
-            yield pa.RecordBatch.from_arrays([*[batch[n] for n in names], pa.array(shard, pa.int32())], schema.names)
+            columns = batch["row"].flatten()
+            yield pa.RecordBatch.from_arrays([*(columns[n] for n in kept), pa.array(shard, pa.int32())], schema.names)
 
     return placed.mapInArrow(run, schema)
 

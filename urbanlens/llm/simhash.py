@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from urbanlens.llm.components import components
-from urbanlens.llm.staging import staged
+from urbanlens.llm.staging import free_names, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -143,14 +143,15 @@ def keep_one_per_group(
     """``docs`` with one row left of each near-duplicate group: one with the smallest doc_id."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    own_id, text_key, copy = free_names(docs.columns, "id", "text_key", "copy")
     chosen = first.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("row")).select(
-        F.coalesce("row.doc_id", F.lit(NO_ID)).alias("_id"), F.col("row.text_key").alias("_text_key")
+        F.coalesce("row.doc_id", F.lit(NO_ID)).alias(own_id), F.col("row.text_key").alias(text_key)
     )
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_text_key": F.xxhash64("text")})
+    keyed = docs.withColumns({own_id: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), text_key: F.xxhash64("text")})
     # The same id may come with the same text again: of such rows, the first stays.
-    same = Window.partitionBy("_id", "_text_key").orderBy("_id")
+    same = Window.partitionBy(own_id, text_key).orderBy(own_id)
     return (
-        keyed.join(chosen, ["_id", "_text_key"], "left_semi")
-        .withColumn("_copy", F.row_number().over(same)).where("_copy = 1")
-        .drop("_id", "_text_key", "_copy")
+        keyed.join(chosen, [own_id, text_key], "left_semi")
+        .withColumn(copy, F.row_number().over(same)).where(F.col(copy) == 1)
+        .drop(own_id, text_key, copy)
     )
