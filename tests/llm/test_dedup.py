@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from texts import documents, odd_rows
 
-from urbanlens.llm import components, lines, simhash, suffixes
+from urbanlens.llm import components, copies, lines, simhash, suffixes
 
 
 def _groups(size, linked):
@@ -83,6 +85,34 @@ def test_repeated_lines_match_brute_force(spark):
         assert Counter((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in found.collect()) == expected
 
 
+def test_copies_match_brute_force(spark):
+    rows = [*odd_rows(), (30, " o n e "), (31, "one"), (None, "one  "), (None, "one  ")]
+    groups = defaultdict(list)
+    for i, t in rows:
+        groups["".join((t or "").split())].append((i, t))
+    expected, kept = Counter(), Counter()
+    for key, own in groups.items():
+        keep_id, text = min(own, key=lambda r: (-len(r[1] or ""), r[0] is None, r[0]))
+        kept[keep_id, hashlib.sha256(key.encode()).hexdigest()] += 1
+        for i, _ in own:
+            expected[i, keep_id, len(own), hashlib.sha256(key.encode()).hexdigest()] += 1
+    # With a tiny map every text is compared; with small segments the filters have many parts.
+    for options in ({}, {"segment_prints": 2, "filter_bits": 64}):
+        found = copies.find_copies(documents(spark, rows), **options).collect()
+        assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in found) == expected
+        assert Counter((r.doc_id, r.text_sha256) for r in found if r.kept) == kept
+
+
+def test_quotient_filters_merge_without_loss():
+    rng = np.random.default_rng(3)
+    for high in (40, 2**20, 2**63, 2**64 - 1):
+        prints = [rng.integers(0, high, size, dtype=np.uint64) for size in (1, 7, 3000)]
+        made = [copies.QuotientFilter.of(*np.unique(np.append(p, p[:2]), return_counts=True)) for p in prints]
+        expected = Counter(int(x) for p in prints for x in [*p, *p[:2]])
+        found, counts = copies.merged(made)
+        assert dict(zip(found.tolist(), counts.tolist())) == expected and found.tolist() == sorted(expected)
+
+
 def test_repeated_passages_match_brute_force(spark, monkeypatch):
     rows = sorted({i: t for i, t in odd_rows() if i is not None}.items())
     seen, expected = set(), {}
@@ -109,3 +139,4 @@ def test_empty_tables(spark):
     assert simhash.keep_one_per_group(none).count() == 0
     assert lines.drop_repeated_lines(none).count() == 0
     assert suffixes.drop_repeated_passages(none).count() == 0
+    assert copies.find_copies(none).count() == 0

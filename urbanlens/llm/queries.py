@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.llm import decontaminate, lines, pieces, quality, sharding, simhash, suffixes, toxicity, warc
+from urbanlens.llm import (
+    alignment, copies, decontaminate, lines, pieces, quality, repair, sharding, simhash, suffixes, toxicity, warc,
+)
 from urbanlens.llm.staging import staged
 from urbanlens.session import fresh_path
 
@@ -100,3 +102,29 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("spanned_bytes"),
     )
+
+
+def repair_report(conversations: DataFrame) -> DataFrame:
+    """Faults, cost and edits of each conversation's repair, and a digest of the turns that it leaves."""
+    turns, plans, repaired = repair.repair_conversations(conversations)
+    hashes = repair.conversation_hashes(repaired)
+    report = repair.count_faults(turns).alias("f")
+    for name, other in (("p", plans.drop("edits")), ("h", hashes)):
+        report = report.join(other.alias(name), F.col("f.conv_id").eqNullSafe(F.col(f"{name}.conv_id")), "left")
+    return report.select(
+        "f.*", "cost", "audit", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the one that stays of all with the same text, white space aside."""
+    return copies.find_copies(table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, with a digest of their groups."""
+    aligned = alignment.align_tokens(table(spark, root, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
