@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -36,6 +37,8 @@ PORTION_CHARS = 2_000_000  # of texts whose words are held at once
 LEARNED_CHARS = 200_000  # of new words that are encoded together
 PAIRS_PER_PASS = 2_000_000  # counts of linked ids that a task gets at once, 17 bytes each
 
+# How byte-level tokenizers part a text before merging.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A word starts at a single space between other characters; elsewhere white space could merge.
 WORD_START = re.compile(rf"(?<=[^\s{SPACE}])(?= \S)")
 STRAY_SPACE = re.compile(rf"[\s{SPACE}] | \s| \Z")
@@ -88,12 +91,12 @@ class Aligner:
 
     def __init__(self, tokenizer: str, model: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        self._a = Tokenizer.from_str(tokenizer)
-        self._a.encode_special_tokens = True
+        library = Tokenizer.from_str(tokenizer)
+        library.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=model)
         settings, proto = json.loads(tokenizer), sentencepiece_model_pb2.ModelProto.FromString(model)
         sign = _byte_of_sign()
-        self._a_bytes = [bytes(map(sign.get, self._a.id_to_token(n))) for n in range(self._a.get_vocab_size())]
+        self._a_bytes = [bytes(map(sign.get, library.id_to_token(n))) for n in range(library.get_vocab_size())]
         self._b_bytes = [
             bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else p.piece.replace(SPACE, " ").encode() for p in proto.pieces
         ]
@@ -103,6 +106,13 @@ class Aligner:
             and proto.trainer_spec.byte_fallback and spec.add_dummy_prefix and not spec.precompiled_charsmap
             and not spec.remove_extra_whitespaces and not any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
         )
+        self._encode_a = lambda text: library.encode(text, add_special_tokens=False).ids
+        merges = [library.token_to_id("".join(m)) for m in settings["model"].get("merges", ())]
+        if self._by_word and merges == sorted(merges):  # ids that follow the merges allow a faster library
+            special = {t["id"] for t in settings["added_tokens"]}
+            ranks = {t: n for n, t in enumerate(self._a_bytes) if n not in special}
+            quick = tiktoken.Encoding("a", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self._encode_a = quick.encode_ordinary
         self._a_lengths, self._b_lengths = (np.array([len(t) for t in own]) for own in (self._a_bytes, self._b_bytes))
         # Ids as written in a group: inside of it and last of their kind.
         self._written = [f"{n}{mark}" for size, last in ((len(self._a_bytes), "|"), (len(self._b_bytes), ";"))
@@ -158,7 +168,7 @@ class Aligner:
 
     def _align(self, words: list[str]) -> None:
         text = " ".join(words)
-        a, b = self._a.encode(f" {text}", add_special_tokens=False).ids, self._b.encode(text)
+        a, b = self._encode_a(f" {text}"), list(chain.from_iterable(self._b.encode(words, num_threads=1)))
         joined = (b"".join(map(table.__getitem__, ids)) for table, ids in ((self._a_bytes, a), (self._b_bytes, b)))
         if any(data != f" {text}".encode() for data in joined):
             if len(words) == 1:
@@ -171,7 +181,8 @@ class Aligner:
         a_upto = common_ends(a_ends, b_ends)
         b_upto = np.searchsorted(b_ends, a_ends[a_upto - 1]) + 1
         # Between two neighbouring ends of either kind lies one pair of tokens that share bytes.
-        ends = np.union1d(a_ends, b_ends)
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        ends = ends[np.append(True, ends[1:] > ends[:-1])]
         pairs = a[np.searchsorted(a_ends, ends)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, ends)]
         word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
         bounds = [np.searchsorted(x, word_ends) + 1 for x in (a_ends, b_ends, a_ends[a_upto - 1], ends)]
