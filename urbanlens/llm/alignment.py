@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from urbanlens.llm.staging import staged
 
 SPACE = "▁"
-KEPT_WORDS = 300_000
+KEPT_WORDS = 1_000_000  # about 400 bytes each
 PORTION_CHARS = 2_000_000  # of texts whose words are held at once
 LEARNED_CHARS = 200_000  # of new words that are encoded together
 PAIRS_PER_PASS = 2_000_000  # counts of linked ids that a task gets at once, 17 bytes each
