@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.functions.celltypes import finite_number
 from urbanlens.functions.text import clean_address, expand_borough_code
 from urbanlens.operators.joins import broadcast_if_small, salted_join
 from urbanlens.schema import BOROUGHS
@@ -57,17 +58,38 @@ def clean_heat_complaints(requests: DataFrame, gazetteer: DataFrame) -> DataFram
     )
 
 
-def clean_buildings(register: DataFrame) -> DataFrame:
-    """Lots with a known year built, with a cleaned address and the borough name."""
+def located_heat_complaints(requests: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The rows of ``clean_heat_complaints`` with their ``id``, ZIP code, created date and place in feet, NULL if unknown."""
+    heat = heat_complaints(requests).select(
+        "id", "unique_key", "city", "incident_address", "incident_zip", "created_date",
+        finite_number("x_coordinate").alias("x"), finite_number("y_coordinate").alias("y"),
+    )
+    return with_inferred_borough(heat, gazetteer).select(
+        "id", "unique_key", "borough", clean_address("incident_address").alias("address"), "incident_zip", "created_date",
+        "x", "y",
+    )
+
+
+def located_buildings(register: DataFrame) -> DataFrame:
+    """The lots of ``clean_buildings`` with their place in feet, ``x`` and ``y``, NULL if unknown."""
+    def finite(name: str) -> Column:
+        return F.when(~F.isnan(name) & (F.abs(name) < float("inf")), F.col(name))
+
     return register.where(F.col("year_built") > 0).select(
         "bbl",
         clean_address("address").alias("address"),
         "year_built",
         "zip_code",
         expand_borough_code("borough").alias("borough"),
+        finite("x_coord").alias("x"), finite("y_coord").alias("y"),
     )
 
 
+def clean_buildings(register: DataFrame) -> DataFrame:
+    """Lots with a known year built, with a cleaned address and the borough name."""
+    return located_buildings(register).drop("x", "y")
+
+
 LINK_KEYS = ["address", "borough"]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the shared root for one run of job ``name``."""
     return f"{shared_root(spark)}/urbanlens/{name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for steps that read it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
