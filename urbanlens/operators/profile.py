@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.functions import celltypes as ct
 from urbanlens.functions import rules as R
+from urbanlens.operators.cells import value_counts
 from urbanlens.operators.joins import broadcast_if_small
 
 
@@ -122,3 +124,31 @@ def check_values(values: DataFrame, rules: Sequence[R.Rule], zip_set: DataFrame
     if zip_set is not None:
         typed = with_zip_member(typed, zip_set)
     return apply_rules(typed, rules)
+
+
+def check_columns(table: DataFrame, rules: Mapping[str, Sequence[R.Rule]], zip_set: DataFrame) -> DataFrame:
+    """Judge every cell of a column by the rules meant for it, whatever the column's dominant type.
+
+    One row per column of ``rules``: the rules' names, the cells that are ``missing`` (NULL or a text that
+    stands for it), ``valid``, ``invalid`` or ``unmatched``, and the most frequent value that is neither
+    missing nor valid. The first matching rule decides. Values are judged once each, not once per row.
+    """
+    named = table.sparkSession.createDataFrame(
+        [(c, ", ".join(r.name for r in own)) for c, own in rules.items()], "column_name string, rule string")
+    typed = with_zip_member(with_cell_parts(value_counts(table, list(rules))), zip_set)
+    cell = _cell(member=F.col("zip_member"))
+    by_rules = groupby(sorted(rules, key=lambda c: list(map(id, rules[c]))), lambda c: rules[c])  # each chain once
+    verdict = F.coalesce(*[F.when(F.col("column_name").isin(*columns), R.chain(own, cell)["is_valid"]) for own, columns in by_rules])
+    missing = F.col("value").isNull() | F.col("value").isin(*R.NULL_TOKENS)
+    judged = typed.select("column_name", "value", "cells", F.when(missing, "missing").otherwise(verdict).alias("verdict"))
+
+    def total(wanted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(wanted, F.col("cells"))), F.lit(0)).cast("long")
+
+    kind = F.col("verdict")
+    offender = F.min(F.when(~kind.isin("missing", "valid"), F.struct((-F.col("cells")).alias("most"), "value")))
+    counted = judged.groupBy("column_name").agg(
+        total(kind == "missing").alias("missing"), total(kind == "valid").alias("valid"), total(kind == "invalid").alias("invalid"),
+        total(~kind.isin("missing", "valid", "invalid")).alias("unmatched"), offender["value"].alias("top_offender"),
+    )
+    return F.broadcast(named).join(counted, "column_name", "left").fillna(0)

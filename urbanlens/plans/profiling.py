@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from urbanlens.functions import rules as R
 from urbanlens.operators import cells as C
 from urbanlens.operators import profile as P
 from urbanlens.operators import reports
+from urbanlens.operators.formats import value_formats
+from urbanlens.operators.summaries import SUMMARY_SCHEMA, merge_summaries, summarize_files
 from urbanlens.plans import inputs
-from urbanlens.schema import PROFILE_SCHEMA, REQUEST_COLUMNS, struct_of
+from urbanlens.schema import PROFILE_SCHEMA, REQUEST_COLUMNS, REQUEST_SCHEMA, struct_of
 from urbanlens.session import fresh_path
 from urbanlens.sources import csv as csv_io
 from urbanlens.sources import lookups
@@ -184,3 +188,59 @@ def run_profile_reports(spark: SparkSession, root: str) -> DataFrame:
     profile_path = fresh_path(spark, "profile")
     write_profile(build_profile(read_extract(spark, TableLayout(root).requests), inputs.zip_set(spark, root)), profile_path)
     return run_reports_job(spark, profile_path, list(reports.REPORTS), fresh_path(spark, "reports"))
+
+
+# --- formats, rules per column and incremental summaries --------------------------------------
+
+# What the columns of the request table hold.
+COLUMN_RULES: dict[str, list[R.Rule]] = {
+    "incident_zip": [R.ZIP], "school_phone_number": [R.PHONE], "latitude": [R.COORDINATE], "longitude": [R.COORDINATE],
+    "created_date": [R.DATE], "closed_date": [R.DATE], "due_date": [R.DATE], "borough": [R.BOROUGH], "park_borough": [R.BOROUGH],
+    "school_region": [R.SCHOOL_REGION], "school_number": [R.SCHOOL_NUMBER], "incident_address": [R.ADDRESS],
+}
+
+
+def profile_by_column_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, valid and invalid cells of each column under the rule meant for it."""
+    return P.check_columns(inputs.requests(spark, root), COLUMN_RULES, inputs.zip_set(spark, root))
+
+
+def column_value_formats(spark: SparkSession, root: str) -> DataFrame:
+    """The formats of each column's values, and the rare ones among them."""
+    return value_formats(inputs.requests(spark, root), REQUEST_COLUMNS)
+
+
+def update_column_profile(spark: SparkSession, extract_paths: str | Sequence[str], store: str) -> DataFrame:
+    """The profile of all extract files seen so far, of which only those new to ``store`` are read.
+
+    ``store`` keeps one summary per file and column. Files are told apart by their paths and must not
+    change once they are there. Only one update of a store may run at a time.
+    """
+    paths = [extract_paths] if isinstance(extract_paths, str) else list(extract_paths)
+    reader = spark.read.schema(REQUEST_SCHEMA)
+    files = reader.parquet(*paths).inputFiles()
+    known = {_plain(r["file"]) for r in _summaries(spark, store).select("file").distinct().collect()}  # file names only
+    if new := [f for f in files if _plain(f) not in known]:
+        summarize_files(reader.parquet(*new), REQUEST_COLUMNS).write.mode("append").parquet(store)
+    return merge_summaries(_summaries(spark, store))
+
+
+def _plain(path: str) -> str:
+    """Spark writes local paths with one or three slashes after the scheme."""
+    return re.sub("^file:/+", "/", path)
+
+
+def _summaries(spark: SparkSession, store: str) -> DataFrame:
+    try:
+        return spark.read.schema(SUMMARY_SCHEMA).parquet(store)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+
+
+def incremental_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The profile of both extracts, the second added to the stored summaries of the first."""
+    t, store = TableLayout(root), fresh_path(spark, "column_summaries")
+    update_column_profile(spark, t.requests_2009, store)
+    return update_column_profile(spark, t.requests, store)
