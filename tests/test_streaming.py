@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer, including after a stop and a restart."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from urbanlens.functions import celltypes as ct
 from urbanlens.operators import linkage, studies
 from urbanlens.operators import versions as V
 from urbanlens.plans import inputs
+from urbanlens.sources import csv as csv_io
 from urbanlens.sources.tables import TableLayout
 from urbanlens.streaming import jobs as S
 
@@ -88,3 +91,20 @@ def test_heating_by_age_stream(spark, sf0001, chunks, tmp_path):
         S.start_heating_by_building_age(spark, incoming, static, paths).awaitTermination()
     batch = studies.complaints_by_building_age(linkage.clean_heat_complaints(src, gaz), lots)
     assert _same(S.heating_by_building_age(spark, static, paths), batch)
+
+
+def test_csv_files_are_read_by_header(spark, sf0001, chunks, tmp_path):
+    src, _, _ = chunks
+    few = src.limit(40).withColumn("landmark", F.lit(""))
+    right, moved = str(tmp_path / "right"), str(tmp_path / "moved")
+    csv_io.write_csv(few.coalesce(1), right)
+    csv_io.write_csv(few.select("complaint_type", *[c for c in few.columns if c != "complaint_type"]).coalesce(1), moved)
+    paths = S.StreamPaths(str(tmp_path / "good"))
+    S.start_ingest(spark, right, paths, fmt="csv").awaitTermination()
+    assert _same(S.request_table(spark, paths), V.newest_versions(few.where(F.size(V.stream_reasons(few)) == 0)))
+    static = str(tmp_path / "static")
+    S.prepare_static_tables(inputs.lots(spark, sf0001), inputs.gazetteer(spark, sf0001), static)
+    heating = partial(S.start_heating_by_building_age, static_folder=static)
+    for n, start in enumerate((S.start_ingest, S.start_daily_type_counts, S.start_base_type_counts, heating)):
+        with pytest.raises(StreamingQueryException):
+            start(spark, moved, paths=S.StreamPaths(str(tmp_path / f"bad{n}")), fmt="csv").awaitTermination()

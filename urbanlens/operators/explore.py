@@ -127,6 +127,15 @@ def first_stored_key(scan: DataFrame, key: str = "unique_key") -> str | None:
     return found["k"] if found else None
 
 
+def first_rows(scan: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows in stored order: files in path order, then rows in each file.
+
+    ``scan`` must come straight from ``spark.read`` of Parquet files. No file gives more than ``n`` rows.
+    """
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return scan.where(place[1] < n).orderBy(*place).limit(n)
+
+
 def lookup_by_key(df: DataFrame, value: str | None, key: str = "unique_key") -> DataFrame:
     """Every row whose key equals ``value``; a plain filter, which the scan can use to skip data."""
     return df.where(F.col(key) == F.lit(value))

@@ -18,23 +18,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    hot_share: float = 0.001,
-    buckets: int = 64,
-) -> DataFrame:
-    """Equi-join ``big`` to ``small`` on ``on``, splitting keys that hold many ``big`` rows.
-
-    Keys whose ``big`` row count exceeds ``hot_share`` of all ``big`` rows are hot. Their ``big``
-    rows are spread over ``buckets`` salt values by a hash of the whole row, and their ``small``
-    rows are copied once per salt value, so no single task receives a hot key's rows. Other keys use
-    salt 0 on both sides. The hot-key list holds at most ``1 / hot_share`` keys, so it is broadcast.
-    Rows are neither dropped nor duplicated: the result equals the plain join. ``how`` is ``inner``
-    or ``left`` (rows of ``big`` without a partner are kept once).
-    """
+def salted_sides(
+    big: DataFrame, small: DataFrame, on: Sequence[str], hot_share: float = 0.001, buckets: int = 64
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of ``salted_join`` with the column ``_salt``, to be joined on ``on`` and it."""
     on = list(on)
     threshold = max(1, int(big.count() * hot_share))
     hot = F.broadcast(
@@ -54,6 +41,28 @@ def salted_join(
         small.join(hot, on, "left")
         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
                                        .otherwise(F.array(F.lit(0)))))
+        .withColumn("_salt", F.col("_salt").cast("long"))
         .drop("_hot")
     )
-    return big_s.join(small_s, on + ["_salt"], how).drop("_salt")
+    return big_s, small_s
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_share: float = 0.001,
+    buckets: int = 64,
+) -> DataFrame:
+    """Equi-join ``big`` to ``small`` on ``on``, splitting keys that hold many ``big`` rows.
+
+    Keys whose ``big`` row count exceeds ``hot_share`` of all ``big`` rows are hot. Their ``big``
+    rows are spread over ``buckets`` salt values by a hash of the whole row, and their ``small``
+    rows are copied once per salt value, so no single task receives a hot key's rows. Other keys use
+    salt 0 on both sides. The hot-key list holds at most ``1 / hot_share`` keys, so it is broadcast.
+    Rows are neither dropped nor duplicated: the result equals the plain join. ``how`` is ``inner``
+    or ``left`` (rows of ``big`` without a partner are kept once).
+    """
+    big_s, small_s = salted_sides(big, small, on, hot_share, buckets)
+    return big_s.join(small_s, [*on, "_salt"], how).drop("_salt")

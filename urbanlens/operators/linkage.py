@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.functions.celltypes import finite_number
 from urbanlens.functions.text import clean_address, expand_borough_code
-from urbanlens.operators.joins import broadcast_if_small, salted_join
+from urbanlens.operators.joins import broadcast_if_small, salted_join, salted_sides
 from urbanlens.schema import BOROUGHS
 
 # Text written for a borough that could not be inferred.
@@ -105,6 +105,26 @@ def link_requests_to_buildings(complaints: DataFrame, lots: DataFrame, how: str
     return salted_join(c, b, LINK_KEYS, how=how).select("unique_key", "address", "borough", "bbl", "year_built")
 
 
+def store_for_links(complaints: DataFrame, lots: DataFrame, table: str, path: str, buckets: int = 200) -> None:
+    """Store both sides of the link for many later ones: ``<table>_complaints`` and ``<table>_lots`` below ``path``.
+
+    Both are bucketed by address, borough and the salt that parts frequent addresses, so that
+    ``link_stored`` joins them bucket by bucket without a shuffle. All columns are kept.
+    """
+    keys = [*LINK_KEYS, "_salt"]
+    for side, rows in zip(("complaints", "lots"), salted_sides(complaints, lots, LINK_KEYS)):
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.option("path", f"{path}/{side}").saveAsTable(f"{table}_{side}")
+
+
+def link_stored(spark: SparkSession, table: str, how: str = "inner") -> DataFrame:
+    """What ``link_requests_to_buildings`` returns, from the tables of ``store_for_links``."""
+    complaints, lots = (spark.table(f"{table}_{side}") for side in ("complaints", "lots"))
+    linked = complaints.select("unique_key", *LINK_KEYS, "_salt").join(
+        lots.select("bbl", "year_built", *LINK_KEYS, "_salt").hint("merge"), [*LINK_KEYS, "_salt"], how)
+    return linked.select("unique_key", "address", "borough", "bbl", "year_built")
+
+
 def building_link_loss(complaints: DataFrame, lots: DataFrame) -> DataFrame:
     """How many complaint rows the link loses or multiplies, in one row.
 

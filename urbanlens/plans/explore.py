@@ -96,6 +96,11 @@ def filter_noise_complaints(spark: SparkSession, root: str) -> DataFrame:
     return noise_complaints(inputs.requests(spark, root))
 
 
+def first_requests(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first requests as stored, to look at an extract."""
+    return X.first_rows(read_extract(spark, TableLayout(root).requests), n)
+
+
 def lookup_request_by_key(spark: SparkSession, root: str) -> DataFrame:
     scan = read_extract(spark, TableLayout(root).requests)
     return X.lookup_by_key(scan, X.first_stored_key(scan))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,13 @@ def requests_with_building_age(spark: SparkSession, root: str) -> DataFrame:
     return linkage.link_requests_to_buildings(inputs.heat_complaints(spark, root), inputs.lots(spark, root), how="left")
 
 
+def link_from_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The link of heat complaints to lots from tables that are bucketed once for all later links."""
+    name, path = f"links_{uuid4().hex}", fresh_path(spark, "stored_links")
+    linkage.store_for_links(inputs.heat_complaints(spark, root), inputs.lots(spark, root), name, path)
+    return linkage.link_stored(spark, name)
+
+
 def building_link_loss(spark: SparkSession, root: str) -> DataFrame:
     return linkage.building_link_loss(inputs.heat_complaints(spark, root), inputs.lots(spark, root))
 

@@ -135,7 +135,8 @@ def profile_job(spark: SparkSession, extract_path: str | Sequence[str], columns:
     """Read an extract as text, resolve the requested columns, profile every cell and write it."""
     extract = read_extract(spark, extract_path)
     zips = lookups.postal_code_set(read_table(spark, postal_codes_path))
-    write_profile(build_profile(extract, zips, columns), output_path)
+    # A column's cells from one split of the extract fill about one file.
+    write_profile(build_profile(extract, zips, columns), output_path, max(8, extract.rdd.getNumPartitions()))
     return read_profile(spark, output_path)
 
 

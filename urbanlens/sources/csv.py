@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 # control character marks such fields while reading and is turned back into the empty string.
 _EMPTY_MARK = "\u0001"
 
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "emptyValue": _EMPTY_MARK,
     "header": "true",
     "quote": '"',
@@ -40,7 +40,8 @@ _WRITE_OPTIONS = {
 }
 
 
-def _restore_empty(df: DataFrame) -> DataFrame:
+def restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the marks that ``READ_OPTIONS`` make of quoted empty fields back into empty text."""
     cols = [
         F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) if t == "string"
         else F.col(f"`{c}`")
@@ -56,12 +57,12 @@ def read_raw_csv(spark: SparkSession, paths: str | Sequence[str], schema: Struct
     columns take the schema's names; without one every column is text named from the header.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "false")
-    return _restore_empty(reader.csv(paths))
+    return restore_empty(reader.csv(paths))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
@@ -74,7 +75,7 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode:
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back a folder written by ``write_csv`` with the schema it was written with."""
-    return _restore_empty(spark.read.options(**_READ_OPTIONS).schema(schema).csv(path))
+    return restore_empty(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
 
 
 def compact(df: DataFrame, path: str, files: int = 8) -> None:

@@ -25,6 +25,7 @@ from urbanlens.functions import celltypes as ct
 from urbanlens.operators import linkage, studies, versions
 from urbanlens.operators.cells import melt
 from urbanlens.schema import REQUEST_COLUMNS, REQUEST_SCHEMA
+from urbanlens.sources import csv as csv_io
 from urbanlens.sources.tables import require_columns
 
 # Enough files to keep a cluster's cores busy in every batch; start functions take another number.
@@ -56,11 +57,14 @@ class StreamPaths:
 
 def read_request_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Request files under ``source`` (a folder or glob) as a stream, oldest first, schema enforced."""
+    """Request files under ``source`` (a folder or glob) as a stream, oldest first, schema enforced.
+
+    A CSV file whose header names other columns, or has them in another order, stops the stream.
+    """
     reader = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if fmt == "csv":
-        reader = reader.options(header="true", escape='"', multiLine="true")
-    return reader.format(fmt).load(source)
+    if fmt != "csv":
+        return reader.format(fmt).load(source)
+    return csv_io.restore_empty(reader.options(**csv_io.READ_OPTIONS, enforceSchema="false").csv(source))
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
