@@ -1,14 +1,15 @@
 """Toxicity by compression distance: how much shorter does text get with a dictionary of toxic text?
 
 Two zstandard dictionaries are made from labelled documents: one of ordinary text, and one that has
-toxic text in front of the same. A window of ordinary text compresses alike with both, one with toxic
-words gets shorter with the second. Where toxic words are made of common syllables, the gain is lost in
-the noise of short windows, so words that begin like the dictionary's are counted too. A small logistic
-model, fitted on labelled documents that the dictionaries haven't seen, turns both into a score.
+word beginnings typical of toxic text in front of the same. Every word of a document is a window of its
+own, said three times so that even short ones compress. An ordinary word takes as many bytes with both
+dictionaries, a toxic one fewer with the second. A small logistic model, fitted on labelled documents
+that the dictionaries haven't seen, calibrates how many such words at which gains make a text toxic.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -22,28 +23,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-WINDOW_BYTES = 128
+PASSAGE_BYTES = 128
 ORDINARY_BYTES = 131_072
 TOXIC_BYTES = 32_768
-CLEAR_GAIN = 4  # bytes saved in a window that rarely come by chance
+MATCH_BYTES = (4, 6)  # shortest matches looked for; short ones find more, long ones err less
+GAINS = np.arange(1, 6)  # bytes saved in a window
 THRESHOLD = 0.3
+KEPT_WORDS = 500_000
 
 
-def windows(text: str | None) -> list[bytes]:
-    """Cut a whole text, in lower case, into windows of about ``WINDOW_BYTES`` that end with a word."""
-    data, out, start = (text or "").lower().encode(), [], 0
+def passages(text: str) -> list[bytes]:
+    """Cut a text, in lower case, into passages of about ``PASSAGE_BYTES`` that end with a word."""
+    data, out, start = text.lower().encode(), [], 0
     while start < len(data):
-        end = data.find(b" ", start + WINDOW_BYTES) + 1 or len(data)
-        if end - start > 4 * WINDOW_BYTES:  # text without spaces
-            end = start + WINDOW_BYTES
+        end = data.find(b" ", start + PASSAGE_BYTES) + 1 or len(data)
+        if end - start > 4 * PASSAGE_BYTES:  # text without spaces
+            end = start + PASSAGE_BYTES
         out.append(data[start:end])
         start = end
-    return out or [b""]
+    return out
 
 
-def _compressor(content: bytes):
+def _compressor(content: bytes, match_bytes: int):
     params = zstandard.ZstdCompressionParameters(
-        window_log=18, chain_log=16, hash_log=16, search_log=4, min_match=4, target_length=32,
+        window_log=18, chain_log=16, hash_log=16, search_log=4, min_match=match_bytes, target_length=32,
         strategy=zstandard.STRATEGY_BTLAZY2, write_content_size=False, write_dict_id=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -51,35 +54,41 @@ def _compressor(content: bytes):
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params).compress
 
 
-@lru_cache(maxsize=4)
-def _compressors(toxic: bytes, ordinary: bytes):
-    return _compressor(toxic + ordinary), _compressor(ordinary)
+class _WordGains:
+    """How many bytes a word's window saves with toxic text in the dictionary, for each match length.
+
+    Words repeat a lot, so the gains of recent ones are kept.
+    """
+
+    def __init__(self, toxic: bytes, ordinary: bytes) -> None:
+        self._pairs = [(_compressor(ordinary, n), _compressor(toxic + ordinary, n)) for n in MATCH_BYTES]
+        self._known: dict[bytes, tuple[int, ...]] = {}
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self._known) > KEPT_WORDS:
+            self._known.clear()
+        for word in set(words).difference(self._known):
+            window = (b" " + word) * 3 + b" "
+            self._known[word] = tuple(len(without(window)) - len(with_toxic(window)) for without, with_toxic in self._pairs)
+        return np.array([self._known[w] for w in words]).reshape(-1, len(MATCH_BYTES))
+
+
+_word_gains = lru_cache(maxsize=2)(_WordGains)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The text of both dictionaries, how toxic words begin, and the weights of the figures, the last one constant."""
+    """The text of both dictionaries, and the weights of the figures, the last one constant."""
 
     toxic: bytes
     ordinary: bytes
-    telling: tuple[bytes, ...]
-    weights: tuple[float, ...] = (0.0,) * 7
-
-    def figures(self, text: str | None) -> list[float]:
-        """Mean and largest gain over the windows, and how many windows gain clearly, as share and number.
-
-        Then the words that begin like toxic ones, as share and number.
-        """
-        with_toxic, without = _compressors(self.toxic, self.ordinary)
-        gains = np.array([len(without(w)) - len(with_toxic(w)) for w in windows(text)], float)
-        clear = np.count_nonzero(gains >= CLEAR_GAIN)
-        words = (text or "").lower().encode().split()
-        heads = {w[:4] for w in self.telling}  # few words get past them
-        telling = sum(w.startswith(self.telling) for w in words if w[:4] in heads)
-        return [
-            gains.mean(), min(gains.max(), 12) / 4, 10 * clear / len(gains), np.log1p(clear),
-            min(10 * telling / max(1, len(words)), 1), np.log1p(telling), 1.0,
-        ]
+    weights: tuple[float, ...] = (0.0,) * (2 * len(MATCH_BYTES) * len(GAINS) + 1)
+
+    def figures(self, text: str | None) -> np.ndarray:
+        """For each match length and gain, how many words of the whole text save as much, as share and number."""
+        gains = _word_gains(self.toxic, self.ordinary).of((text or "").lower().encode().split())
+        reached = (gains[:, :, None] >= GAINS).sum(axis=0).ravel()
+        return np.concatenate([np.minimum(10 * reached / max(1, len(gains)), 1), np.log1p(reached), [1.0]])
 
     def score(self, text: str | None) -> float:
         return float(1 / (1 + np.exp(-np.clip(np.dot(self.figures(text), self.weights), -30, 30))))
@@ -137,12 +146,11 @@ def fit_toxicity(texts: list[tuple[str, int]]) -> ToxicityModel:
     for_words = [t for n, t in enumerate(texts) if n % 3]
     toxic = [t for t, label in for_words if label]
     ordinary = [t for t, label in for_words if not label]
-    common = [w for t in ordinary for w in windows(t)]
-    step = max(1, len(common) * WINDOW_BYTES // ORDINARY_BYTES)
     telling = _telling_words(toxic, ordinary)
-    draft = ToxicityModel(
-        b"".join(telling)[-TOXIC_BYTES:] + b" ", b"".join(common[::step])[-ORDINARY_BYTES:] + b" ", tuple(w[1:] for w in telling)
-    )
+    told = re.compile(b"|".join(map(re.escape, telling)) or b"$^")
+    common = [p for t in ordinary for p in passages(t) if not told.search(b" " + p)]
+    step = max(1, len(common) * PASSAGE_BYTES // ORDINARY_BYTES)
+    draft = ToxicityModel(b"".join(telling)[-TOXIC_BYTES:] + b" ", b"".join(common[::step])[-ORDINARY_BYTES:] + b" ")
     rest = texts[::3]
     if not rest:
         return draft
