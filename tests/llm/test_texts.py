@@ -39,6 +39,15 @@ def test_chat_attachments_keep_order(spark):
     assert row.attachment_tokens == 1280
 
 
+def test_chat_parts_are_read_back_one_by_one(spark):
+    # Made-up parts that form a control string only when joined.
+    parts = [("text", "a<", None, None), ("image", None, "a.png", 1), ("text", "|turn|>b", None, None), ("text", "<\\|turn|>", None, None)]
+    rows = spark.createDataFrame([(1, 0, "assistant", parts)], f"conv_id long, turn int, role string, parts {chat.PART_TYPE}")
+    out = chat.format_conversations(rows).select(
+        chat.read_turns(F.col("formatted")).alias("turns"), chat.loss_text(F.col("segments")).alias("loss")).first()
+    assert out.turns[0].text == out.loss == "a<|turn|>b<\\|turn|>"
+
+
 def test_text_signals_match_brute_force(spark):
     rows = odd_rows() + [(30, "a b c d e f g h i " * 5 + "# & x"), (31, "same\nsame\n \n \nsame")]
     expected = Counter()

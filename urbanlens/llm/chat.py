@@ -140,16 +140,22 @@ def _segment(text: Column, loss: Column) -> Column:
     return F.struct(text.alias("text"), loss.alias("loss"))
 
 
+def _said(body: Column, template: ChatTemplate) -> Column:
+    """All text parts of a turn's body, joined; each is unescaped by itself, as parts may meet to form a control string."""
+    attached = [template.placeholder(k) for k in template.tokens_per_unit]
+    texts = F.filter(F.split(body, re.escape(template.part)), lambda p: ~p.isin(*attached))
+    return F.array_join(F.transform(texts, template.unescape), "")
+
+
 def read_turns(formatted: Column, template: ChatTemplate | None = None) -> Column:
     """Parse a formatted string back into its turns: an array of role and text (of all text parts)."""
     t = template or ChatTemplate()
-    no_placeholder = "|".join(re.escape(c) for c in (t.part, *map(t.placeholder, t.tokens_per_unit)))
 
     def turn(said: Column) -> Column:
         halves = F.split(said, re.escape(t.says))
         return F.struct(
             t.unescape(F.substring(halves[0], len(t.turn) + 1, 2**31 - 1)).alias("role"),
-            t.unescape(F.regexp_replace(halves[1], no_placeholder, "")).alias("text"),
+            _said(halves[1], t).alias("text"),
         )
 
     pieces = F.split(formatted, re.escape(t.done))
@@ -157,11 +163,9 @@ def read_turns(formatted: Column, template: ChatTemplate | None = None) -> Colum
 
 
 def loss_text(segments: Column, template: ChatTemplate | None = None) -> Column:
-    """The text under the loss mask, unescaped and joined in order."""
+    """The text parts under the loss mask, unescaped and joined in order, without separators and placeholders."""
     t = template or ChatTemplate()
-    return F.array_join(
-        F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: t.unescape(s["text"])), ""
-    )
+    return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: _said(s["text"], t)), "")
 
 
 def conversation_digests(conversations: DataFrame, template: ChatTemplate | None = None) -> DataFrame:
