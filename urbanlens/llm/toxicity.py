@@ -57,19 +57,26 @@ def _compressor(content: bytes, match_bytes: int):
 class _WordGains:
     """How many bytes a word's window saves with toxic text in the dictionary, for each match length.
 
-    Words repeat a lot, so the gains of recent ones are kept.
+    Words repeat a lot, so the gains of recent ones are kept. A window that shares no string of the match
+    length with the toxic text takes the same bytes with both dictionaries and isn't compressed at all.
     """
 
     def __init__(self, toxic: bytes, ordinary: bytes) -> None:
-        self._pairs = [(_compressor(ordinary, n), _compressor(toxic + ordinary, n)) for n in MATCH_BYTES]
+        self._tools = [
+            (n, frozenset(toxic[i : i + n] for i in range(len(toxic) - n + 1)), _compressor(ordinary, n), _compressor(toxic + ordinary, n))
+            for n in MATCH_BYTES
+        ]
         self._known: dict[bytes, tuple[int, ...]] = {}
 
     def of(self, words: list[bytes]) -> np.ndarray:
         if len(self._known) > KEPT_WORDS:
             self._known.clear()
         for word in set(words).difference(self._known):
-            window = (b" " + word) * 3 + b" "
-            self._known[word] = tuple(len(without(window)) - len(with_toxic(window)) for without, with_toxic in self._pairs)
+            window, gains = (b" " + word) * 3 + b" ", []
+            for n, strings, without, with_toxic in self._tools:
+                own = {window[i : i + n] for i in range(len(word) + 1)}
+                gains.append(0 if strings.isdisjoint(own) else len(without(window)) - len(with_toxic(window)))
+            self._known[word] = tuple(gains)
         return np.array([self._known[w] for w in words]).reshape(-1, len(MATCH_BYTES))
 
 
