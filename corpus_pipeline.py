@@ -2,7 +2,8 @@
 
 Toxic documents go, then lines that many documents repeat, near-duplicate documents and documents that
 hold benchmark passages; what is left is encoded. Every stage gets what the one before it kept, written
-as Parquet in the cluster's shared folder, so a failed stage can start again from there.
+as Parquet in the cluster's shared folder, so a lost executor costs one stage at most. Every run starts
+with the first stage and writes to new folders.
 """
 
 from __future__ import annotations
