@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from urbanlens.functions import rules as R
 from urbanlens.functions.celltypes import parse_datetime
 from urbanlens.functions.text import MONTH_LABELS
+from urbanlens.operators import linkage
 from urbanlens.operators.census import MEDIAN_INCOME
 from urbanlens.operators.joins import broadcast_if_small
-from urbanlens.operators.linkage import (
-    LINK_KEYS, UNRESOLVED, located_heat_complaints, newest_building_per_address, with_inferred_borough,
-)
+from urbanlens.operators.linkage import LINK_KEYS, UNRESOLVED
 from urbanlens.operators.regression import least_squares
 from urbanlens.operators.studies import heat_complaints_any_case
 from urbanlens.operators.trends import daily_trends
@@ -29,7 +28,7 @@ def monthly_observations(complaints: DataFrame, lots: DataFrame, incomes: DataFr
     ``complaints`` (address, borough, created), ``lots`` as cleaned, ``incomes`` (zip, income). Lots
     without a ZIP code of known income are left out; of lots with one address the newest stays.
     """
-    newest = newest_building_per_address(lots).join(lots.select("bbl", "zip_code"), "bbl")
+    newest = linkage.newest_building_per_address(lots).join(lots.select("bbl", "zip_code"), "bbl")
     known = newest.join(broadcast_if_small(incomes), F.col("zip_code") == F.col("zip"))
     counts = complaints.where(F.col("created").isNotNull()).groupBy(*LINK_KEYS, F.month("created").alias("month")).agg(
         F.count(F.lit(1)).alias("complaints"))
@@ -44,7 +43,7 @@ def monthly_observations(complaints: DataFrame, lots: DataFrame, incomes: DataFr
 def explain_heating_complaints(spark: SparkSession, root: str) -> DataFrame:
     """The effects of a building's age, its area's income and the month on its heat complaints, each with the others held fixed."""
     rows = inputs.requests(spark, root).withColumn("id", F.lit(None))
-    heat = located_heat_complaints(rows, inputs.gazetteer(spark, root)).select(
+    heat = linkage.located_heat_complaints(rows, inputs.gazetteer(spark, root)).select(
         *LINK_KEYS, parse_datetime("created_date").alias("created"))
     incomes = zip_estimates(spark, root).where((F.col("column_id") == MEDIAN_INCOME) & F.col("estimate").isNotNull())
     observed = stored(monthly_observations(heat, inputs.lots(spark, root), incomes.select("zip", F.col("estimate").alias("income"))))
@@ -57,7 +56,7 @@ def daily_heat_trends(spark: SparkSession, root: str) -> DataFrame:
     both = inputs.requests_2009(spark, root).unionByName(inputs.requests(spark, root))
     heat = heat_complaints_any_case(both).select("city", parse_datetime("created_date").alias("created"))
     low, high = (F.lit(v).cast("timestamp_ntz") for v in R.DATE_WINDOW)
-    placed = with_inferred_borough(heat.where(F.col("created").between(low, high)), inputs.gazetteer(spark, root))
+    placed = linkage.with_inferred_borough(heat.where(F.col("created").between(low, high)), inputs.gazetteer(spark, root))
     counts = placed.where(F.col("borough") != UNRESOLVED).groupBy("borough", F.to_date("created").alias("day")).agg(
         F.count(F.lit(1)).alias("complaints"))
     return daily_trends(stored(counts), "borough")
