@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from urbanlens.operators.cells import melt
+from urbanlens.operators.cells import value_counts
 from urbanlens.session import stored
 
 USUAL_FORMATS = 10
@@ -33,14 +33,14 @@ def value_formats(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column and format: ``cells``, their ``share``, an ``example`` and whether it is ``suspect``.
 
     A column uses full formats if ten of them cover 95% of its cells, else short ones if ten of those do,
-    else one for every value. Which of them is decided on hashes of the formats alone, so that long texts
-    are never shuffled. NULL cells are left out.
+    else one for every value. Equal values are counted first, so that formats are worked out once for each and no
+    task sorts all the cells that it reads. NULL cells are left out.
     """
-    cells = melt(table, (), columns).where(F.col("value").isNotNull())
+    values = stored(value_counts(table, columns).where(F.col("value").isNotNull()))
     full = full_format(F.col("value"))
     counts = stored(
-        cells.select("column_name", F.xxhash64(full).alias("full"), F.xxhash64(short_format(full)).alias("short"))
-        .groupBy("column_name", "full", "short").agg(F.count(F.lit(1)).alias("n"))
+        values.select("column_name", "cells", F.xxhash64(full).alias("full"), F.xxhash64(short_format(full)).alias("short"))
+        .groupBy("column_name", "full", "short").agg(F.sum("cells").alias("n"))
     )
     kinds = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
     for kind in ("full", "short"):
@@ -50,9 +50,9 @@ def value_formats(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         kinds = kinds.join(usual.groupBy("column_name").agg(F.sum("n").alias(kind)), "column_name")
     used = kinds.select("column_name", "total", *[(100 * F.col(k) >= USUAL_PERCENT * F.col("total")).alias(k) for k in ("full", "short")])
     chosen = F.when(F.col("full"), full).when(F.col("short"), short_format(full)).otherwise(ANY)
-    named = cells.join(F.broadcast(used), "column_name").withColumn("format", chosen)  # one row per column
+    named = values.join(F.broadcast(used), "column_name").withColumn("format", chosen)  # one row per column
     return named.groupBy("column_name", "format", "total").agg(
-        F.count(F.lit(1)).alias("cells"), F.min("value").alias("example")
+        F.sum("cells").alias("cells"), F.min("value").alias("example")
     ).select(
         "column_name", "format", "cells", (F.col("cells") / F.col("total")).alias("share"), "example",
         (100 * F.col("cells") < SUSPECT_PERCENT * F.col("total")).alias("suspect"),
