@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from urbanlens.functions import celltypes as ct
 from urbanlens.functions import rules as R
-from urbanlens.operators.joins import broadcast_if_small
+from urbanlens.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from urbanlens.schema import REQUEST_COLUMNS
+from urbanlens.session import stored
 
 # Reason codes, in the order they are listed for a row.
 REASONS = ["bad_key", "bad_created_date", "closed_before_created", "bad_zip", "bad_coordinates"]
@@ -29,10 +30,21 @@ def _version_order(columns: list[str]) -> tuple[F.Column, list[str]]:
 def newest_versions(requests: DataFrame, key: str = "unique_key") -> DataFrame:
     """One row per key: its newest version, all columns unchanged.
 
-    A per-key maximum of the version order is computed with partial aggregation, so exact repeats
-    and older versions collapse inside each task before the shuffle. The maximum is idempotent and
-    associative: merging an extract again, or merging the result with itself, changes nothing.
+    Only rows whose key is found more than once are compared and shuffled; the others stay where they are.
+    Repeated keys are found by their hashes: a key that shares the hash of another is compared in vain.
+    The rule is a maximum, idempotent and associative: merging an extract again, or merging the result
+    with itself, changes nothing.
     """
+    keyed = requests.withColumn("_hash", F.xxhash64(key))
+    repeated = stored(keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"))
+    if repeated.count() > BROADCAST_MAX_ROWS:
+        return _newest(requests, key)
+    single, several = (keyed.join(F.broadcast(repeated), "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return single.unionAll(_newest(several, key))
+
+
+def _newest(requests: DataFrame, key: str) -> DataFrame:
+    """The greatest row of each key in the version order."""
     columns = requests.columns
     order, rest = _version_order(columns)
     best = requests.groupBy(key).agg(F.max(order).alias("_v"))
