@@ -117,6 +117,17 @@ def test_profile_job_with_requested_columns(spark, sf0001, tmp_path):
     assert folders == ["column=borough", "column=latitude"]
 
 
+def test_rows_of_one_row_group_are_spread_although_it_has_many_splits(spark, sf0001):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        scan = read_extract(spark, TableLayout(sf0001).requests)
+        assert scan.rdd.getNumPartitions() >= 4
+        assert C.spread(scan, 4).select(F.spark_partition_id()).distinct().count() == 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_scorecard_and_formats_read_the_cells_once(spark, sf0001):
     def melts(df):
         return df._jdf.queryExecution().executedPlan().toString().count("Expand")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanlens.functions.celltypes import BASE_TYPES
-from urbanlens.operators.cells import melt
+from urbanlens.operators.cells import melt, spread
 from urbanlens.operators.profile import with_base_type
 
 SKETCH_BITS = 14  # a standard error of 0.8%
@@ -23,7 +23,7 @@ def summarize_files(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``sketch`` estimates the number of different values of several files together.
     """
-    rows = scan.select(F.col("_metadata.file_path").alias("file"), *columns)
+    rows = spread(scan.select(F.col("_metadata.file_path").alias("file"), *columns), scan=scan)
     value, length = F.col("value"), F.length("value")
     typed = [F.count_if(value.isNotNull() & (F.col("base_type") == t)).alias(f"{t}s") for t in BASE_TYPES]
     return with_base_type(melt(rows, ("file",), columns)).groupBy("file", "column_name").agg(
