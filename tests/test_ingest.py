@@ -102,6 +102,13 @@ def test_quarantine_matches_duckdb(spark, sf001, tmp_path):
     assert clean + len(got) == spark.read.parquet(t.requests).count()
 
 
+def test_large_tables_are_written_as_several_csv_files(spark, tmp_path):
+    rows = spark.range(0, csv_io.ROWS_PER_FILE + 5, numPartitions=1)
+    csv_io.write_csv(rows, str(tmp_path / "out"))
+    assert len([p for p in os.listdir(tmp_path / "out") if p.endswith(".csv")]) == 2
+    assert csv_io.read_written_csv(spark, str(tmp_path / "out"), rows.schema).distinct().count() == csv_io.ROWS_PER_FILE + 5
+
+
 def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
     rows = _requests(spark, [{"unique_key": str(i)} for i in range(15)]).repartition(3)
     assert V.newest_versions(rows).rdd.glom().map(len).take(3) == [5, 5, 5]
