@@ -107,3 +107,10 @@ def test_refreshed_study_adds_up(spark, sf0001):
     assert stages["read"] > stages["merged"] > stages["heat"] >= stages["assigned"] > stages["study"] > 0
     again = {r.stage: r.rows for r in matching.refresh_heating_study(spark, sf0001).collect()}
     assert stages == again
+
+
+def test_study_checkpoints_no_whole_requests(spark, sf0001, monkeypatch):
+    kept, stored = [], matching.stored
+    monkeypatch.setattr(matching, "stored", lambda df: kept.append(df.columns) or stored(df))
+    matching.refresh_heating_study(spark, sf0001)
+    assert kept and not any("resolution_description" in columns for columns in kept)

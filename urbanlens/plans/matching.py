@@ -59,7 +59,9 @@ def refresh_study_job(
     scans = [read_extract(spark, p) for p in extract_paths]
     extracts = reduce(DataFrame.unionByName, [spread(s) for s in scans])
     zips = lookups.postal_code_set(read_table(spark, postal_codes_path))
-    judged = stored(versions.with_reasons(extracts, zips))
+    judged_path = fresh_path(spark, "judged_requests")  # Parquet, as a checkpoint would keep all text uncompressed
+    versions.with_reasons(extracts, zips).write.parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
     good = F.size("reasons") == 0
     judged.where(~good).write.parquet(f"{output}/quarantine")
     versions.newest_versions(judged.where(good).drop("reasons")).write.parquet(f"{output}/requests")
