@@ -114,3 +114,23 @@ def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
     assert V.newest_versions(rows).rdd.glom().map(len).take(3) == [5, 5, 5]
     unnamed = _requests(spark, [{"unique_key": None}, {"unique_key": None, "status": "Open"}])
     assert V.newest_versions(rows.unionAll(unnamed)).count() == 16
+
+
+def test_compaction_keeps_even_partitions_together(spark, tmp_path):
+    csv_io.compact(spark.range(0, 1600, numPartitions=16), str(tmp_path / "out"), files=4)
+    parts = [{int(i) // 100 for i in p.read_text().split()[1:]} for p in (tmp_path / "out").glob("*.csv")]
+    assert len(parts) == 4 and sum(map(len, parts)) == 16
+
+
+@pytest.mark.parametrize("texts, shared", [(["plain", 'say "hi", then go', "", None, " padded "], True), (AWKWARD, False), (["a\rb"], False)])
+def test_tasks_share_a_large_csv_file_whose_records_are_lines(spark, tmp_path, texts, shared):
+    rows = spark.createDataFrame([(i, texts[i % len(texts)]) for i in range(4000)], "i int, v string")
+    csv_io.compact(rows, str(tmp_path / "out"), files=1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = csv_io.read_written_csv(spark, str(tmp_path / "out"), rows.schema, large_files=True)
+        assert (back.rdd.getNumPartitions() > 1) == shared
+        assert {r.i: r.v for r in back.collect()} == {r.i: r.v for r in rows.collect()} and back.count() == 4000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

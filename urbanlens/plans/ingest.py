@@ -68,7 +68,7 @@ def compact_job(spark: SparkSession, extract_path: str, output_path: str, files:
     """Rewrite an extract as ``files`` headered CSV files; the input files are kept."""
     extract = read_extract(spark, extract_path)
     csv_io.compact(extract, output_path, files)
-    return csv_io.read_written_csv(spark, output_path, extract.schema)
+    return csv_io.read_written_csv(spark, output_path, extract.schema, large_files=True)
 
 
 def compact_request_files(spark: SparkSession, root: str) -> DataFrame:
