@@ -88,6 +88,13 @@ def test_profile_round_trips_through_csv(spark, sf0001, tmp_path):
         assert f.readline().strip() == "id,column_name,value,base_type,semantic_type,is_valid"
 
 
+def test_reports_keep_their_profile_compressed(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(profiling, "fresh_path", lambda _, name: str(tmp_path / name))
+    assert profiling.run_profile_reports(spark, sf0001).count() == len(profiling.reports.REPORTS)
+    parts = list((tmp_path / "profile").rglob("part-*"))
+    assert parts and all(p.name.endswith(".csv.gz") for p in parts)
+
+
 def test_profile_plan_runs_no_python(spark, sf0001):
     extract = read_extract(spark, TableLayout(sf0001).requests)
     prof = profiling.build_profile(extract, profiling.inputs.zip_set(spark, sf0001))
