@@ -1,5 +1,6 @@
 """CSV round trips, appends, compaction, version merging and quarantine."""
 
+import gzip
 import os
 
 import duckdb
@@ -38,6 +39,19 @@ def test_append_checks_columns_first(spark, tmp_path):
     assert not os.path.exists(out)
 
 
+def test_appended_files_are_compressed_and_headered(spark, tmp_path):
+    # Made up for the test: text with quotes, a comma and a line break.
+    rows = _requests(spark, [{"unique_key": "1", "descriptor": 'NO "HEAT",\nNO WATER'}, {"unique_key": "2", "city": ""}])
+    first, out = str(tmp_path / "a.parquet"), tmp_path / "out"
+    rows.coalesce(1).write.parquet(first)
+    both = ingest.append_job(spark, first, first, str(out))
+    assert sorted(map(str, both.collect())) == sorted(2 * [*map(str, rows.collect())])
+    parts = [p for p in os.listdir(out) if p.startswith("part-")]
+    assert parts and all(p.endswith(".csv.gz") for p in parts)
+    for p in parts:
+        assert gzip.open(out / p, "rt").read().count(",".join(REQUEST_COLUMNS) + "\n") == 1
+
+
 def test_compact_writes_exactly_n_headered_files(spark, sf0001, tmp_path):
     out = str(tmp_path / "compact")
     back = ingest.compact_job(spark, TableLayout(sf0001).requests, out, files=8)

@@ -49,13 +49,14 @@ def reduce_requests(spark: SparkSession, root: str) -> DataFrame:
 def append_job(spark: SparkSession, first_path: str, second_path: str, output_path: str) -> DataFrame:
     """Append two extracts of one feed after checking their column lists agree; write as CSV.
 
-    Nothing is written when the lists differ. Every written part file carries the header once.
+    Nothing is written when the lists differ. Every written part file carries the header once. The files are
+    compressed, since their fields may span lines and tasks therefore read whole files, often several each.
     """
     declared = stored_columns(spark, first_path), stored_columns(spark, second_path)
     if declared[0] != declared[1]:
         raise ValueError(f"column lists differ: {declared[0]} vs {declared[1]}")
     first, second = read_extract(spark, first_path), read_extract(spark, second_path)
-    csv_io.write_csv(first.unionByName(second), output_path)
+    csv_io.write_csv(first.unionByName(second), output_path, compression="gzip")
     return csv_io.read_written_csv(spark, output_path, first.schema)
 
 
