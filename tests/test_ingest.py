@@ -148,3 +148,23 @@ def test_tasks_share_a_large_csv_file_whose_records_are_lines(spark, tmp_path, t
         assert {r.i: r.v for r in back.collect()} == {r.i: r.v for r in rows.collect()} and back.count() == 4000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("line, shared", [('"say ""hi"", then go",x', True), ('"two\nlines",x', False), ('5" pipe,"two\nlines",5"', False)])
+def test_tasks_share_a_large_raw_csv_file_whose_records_are_lines(spark, tmp_path, monkeypatch, line, shared):
+    # Made up for the test: the last text has stray quotes, which leave each of its two lines with an even number.
+    path, width = str(tmp_path / "raw.csv"), 4 if line.startswith("5") else 3
+    with open(path, "w") as f:
+        f.write(",".join("abcd"[:width]) + "\n" + "".join(f"{i},{line}\n" for i in range(4000)))
+    whole = csv_io.read_raw_csv(spark, path)
+    monkeypatch.setattr(csv_io, "LARGE_FILE_BYTES", 8000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        for schema in (None, whole.schema):
+            back = csv_io.read_raw_csv(spark, path, schema)
+            assert (back.rdd.getNumPartitions() > 1) == shared
+            assert back.columns == whole.columns and back.count() == 4000
+            assert sorted(back.collect()) == sorted(whole.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
